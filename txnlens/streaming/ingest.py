@@ -1,105 +1,99 @@
 """Continuous ingest of landed payments into a raw table, dropping re-sent rows.
 
 A landed row is dropped when a row with the same transaction id was ingested at most
-``resend_window`` before it (by ``landed_at``).  The state is one timestamp per id -- the
-landing time of the last ingested row -- kept in Spark's state store, partitioned by id
-across tasks and expired by an event-time timeout once the watermark shows no row can
-arrive within the window.  Rows without an id go to a quarantine table.
-
-Both outputs are file sinks, which commit each micro-batch exactly once through their
-metadata log; with the checkpoint folder a stopped job restarts where it left off, never
-losing or doubling a row.
+``resend_window`` before it (by ``landed_at``); rows without an id go to a quarantine table.
+
+Each micro-batch runs as plain Spark SQL inside ``foreachBatch``:
+
+1. the batch's distinct landing times per id are sorted and folded (``aggregate``, inside
+   the JVM) starting from the id's last ingested time, keeping a time only when it is more
+   than the window after the last kept one;
+2. one row per kept (id, landing time) is appended to ``raw/batch_id=<n>``;
+3. the last ingested time of every id seen within the window is written as state version
+   ``state/batch_id=<n>``, read by batch ``n + 1``.
+
+Every write overwrites its own batch folder and batch ``n`` reads only state version
+``n - 1``, so replaying a batch after a failure writes the same files; the checkpoint makes
+a restart resume at the next batch, with no row lost or written twice.  State older than the
+window is dropped as it is carried forward, so its size follows the ids of one window, not
+the whole history.  A micro-batch's size is bounded by ``maxFilesPerTrigger``, which bounds
+the per-id arrays folded in step 1.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from txnlens.streaming import run_until_caught_up, wall_clock_instant
-
-RESEND_WINDOW = pd.Timedelta(hours=24)
-
-
-def _dedupe_resent(window: pd.Timedelta, columns: list[str]):
-    def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        last = pd.Timestamp(state.get[0]) if state.exists else None
-        frame = pd.concat(list(batches), ignore_index=True).sort_values("landed_at", kind="stable")
-        keep = []
-        for landed in frame["landed_at"]:
-            if last is not None and landed - last <= window:
-                keep.append(False)
-            else:
-                keep.append(True)
-                last = landed
-        state.update((last.to_pydatetime(),))
-        expiry = int((last + window).value // 1_000_000)
-        state.setTimeoutTimestamp(max(expiry, state.getCurrentWatermarkMs() + 1))
-        out = frame[keep][columns]
-        if len(out):
-            yield out
-
-    return step
-
-
-def start_payment_ingest(
-    stream: DataFrame,
-    out_dir: str,
-    *,
-    resend_window_hours: int = 24,
-    available_now: bool = True,
-):
-    """Start the ingest and quarantine queries over a stream of landed payments.
-
-    ``out_dir`` holds ``raw`` (the ingested table), ``quarantine`` (rows without an id) and
-    the two checkpoint folders.  Returns the two streaming queries.
-    """
-    window = pd.Timedelta(hours=resend_window_hours)
-    schema = stream.schema
-    trigger = {"availableNow": True} if available_now else {"processingTime": "1 minute"}
 
-    quarantine = (
-        stream.where(F.col("transaction_id").isNull())
-        .writeStream.format("parquet")
-        .option("path", f"{out_dir}/quarantine")
-        .option("checkpointLocation", f"{out_dir}/_checkpoints/quarantine")
-        .outputMode("append")
-        .trigger(**trigger)
-        .start()
+from txnlens.streaming import run_until_caught_up
+
+STATE_SCHEMA = "transaction_id string, last_ingested timestamp_ntz"
+
+
+def _latest_state(spark: SparkSession, out_dir: str, batch_id: int) -> DataFrame:
+    """State written by the most recent batch before ``batch_id`` (empty at the start)."""
+    try:
+        versions = spark.read.parquet(f"{out_dir}/state")
+    except Exception:
+        return spark.createDataFrame([], STATE_SCHEMA)
+    previous = versions.where(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]
+    if previous is None:
+        return spark.createDataFrame([], STATE_SCHEMA)
+    return versions.where(F.col("batch_id") == previous).select("transaction_id", "last_ingested")
+
+
+def kept_landings(batch: DataFrame, state: DataFrame, window_hours: int) -> DataFrame:
+    """(transaction_id, landed_at) pairs of the batch that are ingested."""
+    window = F.expr(f"INTERVAL {window_hours} HOURS")
+    times = batch.groupBy("transaction_id").agg(F.array_sort(F.collect_set("landed_at")).alias("_times"))
+    with_state = times.join(state, "transaction_id", "left")
+    start = F.struct(
+        F.col("last_ingested").alias("last"),
+        F.array().cast("array<timestamp_ntz>").alias("kept"),
     )
-    ingested = (
-        stream.where(F.col("transaction_id").isNotNull())
-        .withColumn("_landed_instant", wall_clock_instant(F.col("landed_at")))
-        .withWatermark("_landed_instant", f"{resend_window_hours} hours")
-        .groupBy("transaction_id")
-        .applyInPandasWithState(
-            _dedupe_resent(window, schema.names),
-            outputStructType=schema,
-            stateStructType="last_ingested timestamp_ntz",
-            outputMode="append",
-            timeoutConf=GroupStateTimeout.EventTimeTimeout,
+
+    def step(acc, t):
+        take = acc["last"].isNull() | (t > acc["last"] + window)
+        return F.when(take, F.struct(t.alias("last"), F.array_append(acc["kept"], t).alias("kept"))).otherwise(acc)
+
+    folded = with_state.select("transaction_id", F.aggregate("_times", start, step).alias("_f"))
+    return folded.select("transaction_id", F.explode("_f.kept").alias("landed_at"))
+
+
+def _ingest_batch(out_dir: str, window_hours: int, columns: list[str]):
+    def ingest(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch.where(F.col("transaction_id").isNull()).write.mode("overwrite").parquet(
+            f"{out_dir}/quarantine/batch_id={batch_id}"
         )
-        .writeStream.format("parquet")
-        .option("path", f"{out_dir}/raw")
-        .option("checkpointLocation", f"{out_dir}/_checkpoints/raw")
-        .outputMode("append")
+        rows = batch.where(F.col("transaction_id").isNotNull())
+        state = _latest_state(spark, out_dir, batch_id)
+        kept = kept_landings(rows, state, window_hours)
+        ingested = rows.join(kept, ["transaction_id", "landed_at"], "left_semi").dropDuplicates(["transaction_id", "landed_at"])
+        ingested.select(*columns).write.mode("overwrite").parquet(f"{out_dir}/raw/batch_id={batch_id}")
+        horizon = rows.agg(F.max("landed_at")).first()[0]
+        latest = kept.groupBy("transaction_id").agg(F.max("landed_at").alias("last_ingested"))
+        carried = state.join(latest, "transaction_id", "left_anti").unionByName(latest)
+        if horizon is not None:
+            carried = carried.where(F.col("last_ingested") >= F.lit(horizon) - F.expr(f"INTERVAL {window_hours} HOURS"))
+        carried.write.mode("overwrite").parquet(f"{out_dir}/state/batch_id={batch_id}")
+
+    return ingest
+
+
+def start_payment_ingest(stream: DataFrame, out_dir: str, *, resend_window_hours: int = 24, available_now: bool = True):
+    """Start the ingest over a stream of landed payments (in landing order)."""
+    trigger = {"availableNow": True} if available_now else {"processingTime": "1 minute"}
+    return (
+        stream.writeStream.foreachBatch(_ingest_batch(out_dir, resend_window_hours, stream.columns))
+        .option("checkpointLocation", f"{out_dir}/_checkpoints/ingest")
         .trigger(**trigger)
         .start()
     )
-    return ingested, quarantine
 
 
 def ingest_landed_payments(spark: SparkSession, source: str, schema, out_dir: str, max_files_per_trigger: int = 100) -> DataFrame:
     """Run the ingest over the landed files at ``source`` until caught up; return the raw table."""
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source)
-    ingested, quarantine = start_payment_ingest(stream, out_dir)
-    run_until_caught_up(ingested)
-    run_until_caught_up(quarantine)
-    return spark.read.schema(schema).parquet(f"{out_dir}/raw")
+    run_until_caught_up(start_payment_ingest(stream, out_dir))
+    return spark.read.parquet(f"{out_dir}/raw").select(*schema.names)
