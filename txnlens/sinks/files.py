@@ -13,18 +13,24 @@ from pyspark.sql import DataFrame
 
 _TS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
-# Options shared by the CSV writer and reader.
+# Options shared by the CSV writer and reader: null is an unquoted empty field, an empty
+# string is a quoted one ("").
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
     "nullValue": "",
-    "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": _TS,
     "timestampNTZFormat": _TS,
 }
+CSV_WRITE_OPTIONS = {**CSV_OPTIONS, "emptyValue": '""'}
+
+# The reader gives a quoted empty field this marker instead of "" (which it would confuse
+# with null); text columns turn the marker back into "" after reading.
+EMPTY_MARKER = "\u0000empty\u0000"
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "emptyValue": EMPTY_MARKER}
 
 # Options shared by the JSON writer and reader.
 JSON_OPTIONS = {
@@ -36,7 +42,7 @@ JSON_OPTIONS = {
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite", encoding: str = "UTF-8") -> None:
     """A headed CSV folder; quotes are doubled, padding and microseconds kept, null is empty."""
-    df.write.mode(mode).options(**CSV_OPTIONS).option("encoding", encoding).csv(path)
+    df.write.mode(mode).options(**CSV_WRITE_OPTIONS).option("encoding", encoding).csv(path)
 
 
 def write_json(df: DataFrame, path: str, mode: str = "overwrite") -> None:

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from txnlens.sinks.files import CSV_OPTIONS, JSON_OPTIONS
+from pyspark.sql import functions as F
+
+from txnlens.sinks.files import CSV_READ_OPTIONS, EMPTY_MARKER, JSON_OPTIONS
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -28,10 +30,14 @@ def read_csv(
     their field; it reads each file in one task, so turn it off for large files known to have
     no quoted line breaks, which Spark then splits.
     """
-    reader = spark.read.options(**CSV_OPTIONS).option("multiLine", multi_line).option("encoding", encoding)
+    reader = spark.read.options(**CSV_READ_OPTIONS).option("multiLine", multi_line).option("encoding", encoding)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.csv(path)
+    df = reader.csv(path)
+    text = {f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)}
+    return df.select(
+        *[F.when(F.col(c) == EMPTY_MARKER, F.lit("")).otherwise(F.col(c)).alias(c) if c in text else F.col(c) for c in df.columns]
+    )
 
 
 def read_json_records(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
