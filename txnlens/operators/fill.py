@@ -39,9 +39,11 @@ def fill_forward_backward(
     sort = [F.col(c).asc_nulls_first() for c in keys]
     tie = F.xxhash64(*[F.col(c) for c in original]).alias("_tie")
     ranged = df.withColumn("_tie", tie).repartitionByRange(n, *sort).withColumn("_range", F.spark_partition_id())
-    ordered = Window.partitionBy("_range").orderBy(*sort)
-    before = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    after = ordered.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    # Both fills use growing frames (linear); a frame running to the partition's end would be
+    # recomputed for every row.
+    before = Window.partitionBy("_range").orderBy(*sort).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    reverse = [F.col(c).desc_nulls_last() for c in keys]
+    after = Window.partitionBy("_range").orderBy(*reverse).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
     position = F.struct(*[F.col(c) for c in keys])  # struct order: field by field, nulls first
     summary_aggs = []
@@ -65,7 +67,7 @@ def fill_forward_backward(
                 F.col(c),
                 F.last(F.col(c), ignorenulls=True).over(before),
                 F.col(f"_carry_in_{c}"),
-                F.first(F.col(c), ignorenulls=True).over(after),
+                F.last(F.col(c), ignorenulls=True).over(after),
                 F.col(f"_carry_back_{c}"),
             )
             out.append(value.alias(c))

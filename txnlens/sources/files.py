@@ -10,9 +10,30 @@ from pyspark.sql import functions as F
 from txnlens.sinks.files import CSV_READ_OPTIONS, EMPTY_MARKER, JSON_OPTIONS
 
 
+def _parallelism(spark: SparkSession) -> int:
+    try:
+        return int(spark.sparkContext.defaultParallelism)
+    except Exception:  # Spark Connect sessions have no SparkContext
+        return int(spark.conf.get("spark.sql.shuffle.partitions", "8"))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin the rows over all cores when the input has fewer splits than cores.
+
+    A table stored as one unsplittable file would otherwise run its whole first stage --
+    parsing, expanding grouping sets, partial aggregation -- in one task.  Large inputs
+    already have more splits than cores and pass through unchanged, with no shuffle.
+    """
+    spark = df.sparkSession
+    cores = _parallelism(spark)
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A Parquet table ``name`` kept as ``<data_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    """A Parquet table ``name`` kept as ``<data_dir>/<name>.parquet``, spread over all cores."""
+    return spread(spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet"))
 
 
 def read_csv(

@@ -101,9 +101,15 @@ def bulk_load_landed_csv(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     of its column's type, text longer than its declared limit, or a null id or time.
     """
     split = _split(lines).where(F.col("line_no") > 1)
-    values = F.transform("_raw", lambda x: _value(x, ("",)))
-    split = split.withColumn("_values", values)
-    text = {c: F.try_element_at(F.col("_values"), F.lit(i + 1)) for i, c in enumerate(INPUT_COLUMNS)}
+    # Extract every field once: the generator below is a boundary the optimiser does not
+    # inline through, so later expressions read plain columns instead of re-splitting the
+    # record for each reference.
+    fields = F.struct(
+        F.size("_raw").alias("_n"),
+        *[_value(F.try_element_at(F.col("_raw"), F.lit(i + 1)), ("",)).alias(c) for i, c in enumerate(INPUT_COLUMNS)],
+    )
+    split = split.select("file_name", "line_no", "_well_formed", F.inline(F.array(fields)))
+    text = {c: F.col(c) for c in INPUT_COLUMNS}
     ts_text, amt_text, flag_text = text["timestamp"], text["amount_inr"], text["fraud_flag"]
     ts = F.when(ts_text.rlike(BULK_TIMESTAMP_PATTERN), ts_text.try_cast("timestamp_ntz"))
     amt_ok = amt_text.rlike(BULK_AMOUNT_PATTERN)
@@ -117,7 +123,7 @@ def bulk_load_landed_csv(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
             too_long = F.when(F.length(text[c]) > limit, F.lit(f"too_long_{c}")).otherwise(too_long)
     reason = (
         F.when(~F.col("_well_formed"), F.lit("unterminated_quote"))
-        .when(F.size("_raw") != len(INPUT_COLUMNS), F.lit("field_count"))
+        .when(F.col("_n") != len(INPUT_COLUMNS), F.lit("field_count"))
         .when(text["transaction_id"].isNull(), F.lit("null_transaction_id"))
         .when(ts_text.isNull(), F.lit("null_timestamp"))
         .when(ts.isNull(), F.lit("bad_timestamp"))
