@@ -14,8 +14,6 @@ FOLDERS = ("sf0.01", "odd")
 @pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
 def test_query_matches_reference_sql(spark, test_data_dir, folder, name):
-    if folder == "odd" and name == "fill_forward_backward":
-        pytest.skip("rows tied on the whole order may fill either way; see the tie-aware test")
     data_dir = f"{test_data_dir}/{folder}"
     result = getattr(queries, name)(spark, data_dir)
     cols, rows = duckdb_rows(data_dir, REFERENCE_SQL[name])

@@ -152,9 +152,10 @@ def test_report_suite_equals_separate_reports(spark, test_data_dir):
         assert (v is None and long[k] is None) or abs(long[k] - v) < 1e-9, k
 
 
-def test_forward_backward_fill_on_odd_rows_with_ties(spark, test_data_dir):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_forward_backward_fill_untied_rows_match_sql(spark, test_data_dir, folder):
     """Rows tied on the whole order may be taken in either order; untied rows must match."""
-    data_dir = f"{test_data_dir}/odd"
+    data_dir = f"{test_data_dir}/{folder}"
     result = queries.fill_forward_backward(spark, data_dir)
     tie_key = ["landed_at", "transaction_id", "timestamp"]
     counts = result.groupBy(*tie_key).count()

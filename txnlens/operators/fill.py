@@ -7,7 +7,8 @@ that must cross a range boundary -- the last non-null value of every earlier ran
 first non-null value of every later range -- come from a one-row-per-range summary that is
 broadcast back.  The summary has as many rows as there are ranges, a bound fixed by the
 caller, not by the data.  Rows still tied on every order column are put in a fixed order by
-a hash of the whole row, so a retried task reproduces the same result.
+their remaining columns, so a retried task reproduces the same result and rows that are
+still tied are identical.
 """
 
 from __future__ import annotations
@@ -35,10 +36,9 @@ def fill_forward_backward(
     spark = df.sparkSession
     n = ranges or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     original = df.columns
-    keys = [*order_by, "_tie"]
+    keys = [*order_by, *[c for c in original if c not in order_by]]
     sort = [F.col(c).asc_nulls_first() for c in keys]
-    tie = F.xxhash64(*[F.col(c) for c in original]).alias("_tie")
-    ranged = df.withColumn("_tie", tie).repartitionByRange(n, *sort).withColumn("_range", F.spark_partition_id())
+    ranged = df.repartitionByRange(n, *sort).withColumn("_range", F.spark_partition_id())
     # Both fills use growing frames (linear); a frame running to the partition's end would be
     # recomputed for every row.
     before = Window.partitionBy("_range").orderBy(*sort).rowsBetween(Window.unboundedPreceding, Window.currentRow)

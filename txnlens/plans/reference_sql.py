@@ -313,12 +313,19 @@ ZSCORE_KEPT = (
     "SELECT payments.* FROM payments, s WHERE amount_inr IS NOT NULL AND NOT isnan(amount_inr) "
     "AND (sd IS NULL OR sd = 0 OR abs(amount_inr - m) / sd < 3)"
 )
+_FILL_ORDER = ", ".join(
+    f"{c} NULLS FIRST"
+    for c in (
+        "landed_at", "transaction_id", "timestamp", "transaction_type", "merchant_category", "amount_inr",
+        "transaction_status", "sender_age_group", "receiver_age_group", "sender_state", "sender_bank",
+        "receiver_bank", "device_type", "network_type", "fraud_flag", "retry_count", "updated_at",
+    )
+)
 FORWARD_BACKWARD_FILLED = (
     "SELECT * REPLACE ("
     + ", ".join(
-        f"coalesce({c}, last_value({c} IGNORE NULLS) OVER (ORDER BY landed_at NULLS FIRST, transaction_id NULLS FIRST, "
-        f"timestamp NULLS FIRST ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), first_value({c} IGNORE NULLS) OVER "
-        f"(ORDER BY landed_at NULLS FIRST, transaction_id NULLS FIRST, timestamp NULLS FIRST ROWS BETWEEN CURRENT ROW "
+        f"coalesce({c}, last_value({c} IGNORE NULLS) OVER (ORDER BY {_FILL_ORDER} ROWS BETWEEN UNBOUNDED PRECEDING "
+        f"AND CURRENT ROW), first_value({c} IGNORE NULLS) OVER (ORDER BY {_FILL_ORDER} ROWS BETWEEN CURRENT ROW "
         f"AND UNBOUNDED FOLLOWING)) AS {c}"
         for c in ("updated_at", "landed_at")
     )
@@ -348,7 +355,8 @@ PROFILE_THEN_CLEANUP = (
     "(SELECT transaction_id FROM ledger WHERE transaction_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1)"
 )
 
-# Query name -> the statement stating its result.
+# Query name -> the statement stating its result.  FORWARD_BACKWARD_FILLED orders rows tied
+# on the fill order by their remaining columns, as the Spark job does.
 REFERENCE_SQL: dict[str, str] = {
     "report_peak_hours": PEAK_HOURS_REPORT,
     "report_day_of_week_trends": DAY_OF_WEEK_REPORT,
