@@ -10,22 +10,25 @@ A null text counts as empty; every document ends with the end marker, so each ha
 
 from __future__ import annotations
 
+import re
 import struct
 import zlib
 from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from txnlens.llm.bpe import byte_letters
 from txnlens.llm.chunks import WordMemo, slices
 from txnlens.runtime import new_run_dir, stage
 
 WINDOW = 2048
 END_ID = 1
-#: Marks that the tokenizer parts from the letters before them.
-PAUSES = (".", ",")
+#: Neighbouring signs.
+SIGNS = re.compile(r"[^\w\s][^\w\s]")
 #: Pieces packed together in one task; some tens of megabytes there.
 PIECES_PER_GROUP = 20_000
 
@@ -85,24 +88,39 @@ def _word_ids(definition: str) -> WordMemo:
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(definition)
-    model = tokenizer.model  # plain letters are one word to the tokenizer, so its model takes them directly
+    model = tokenizer.model  # lower-case letters are one word to the tokenizer, so its model takes them directly
+    letters = {byte: letter for letter, byte in byte_letters().items()}
+    packed = [struct.pack("<I", i) for i in range(tokenizer.get_vocab_size())]
 
     def encode(words: list[str]) -> list[bytes]:
-        split = [(w[:-1], w[-1]) if w[-1:] in PAUSES and w[:-1].isalpha() else (w, "") for w in words]
-        parts = list({p for pair in split for p in pair if p})
-        letters = [p.isalpha() and p.isascii() for p in parts]
-        others = iter(tokenizer.encode_batch_fast([p for p, plain in zip(parts, letters, strict=True) if not plain], add_special_tokens=False))
-        listed = [[t.id for t in model.tokenize(p.lower())] if plain else next(others).ids for p, plain in zip(parts, letters, strict=True)]
-        ids = {p: struct.pack(f"<{len(i)}I", *i) for p, i in zip(parts, listed, strict=True)} | {"": b""}
-        return [ids[a] + ids[b] for a, b in split]
+        ids = {}
+        for word in words:
+            if word.isalpha() and word == word.lower() and is_normalized("NFC", word):
+                spelled = word if word.isascii() else "".join(map(letters.__getitem__, word.encode()))
+                ids[word] = b"".join([packed[t.id] for t in model.tokenize(spelled)])
+        others = [w for w in words if w not in ids]
+        found = tokenizer.encode_batch_fast(others, add_special_tokens=False)
+        ids.update(zip(others, (struct.pack(f"<{len(e)}I", *e.ids) for e in found), strict=True))
+        return [ids[w] for w in words]
 
-    return WordMemo(encode)
+    return WordMemo(encode, max_entries=1_500_000)
+
+
+def _words(text: str) -> list[str]:
+    """Stretches of ``text`` that the tokenizer encodes independently.
+
+    It lowers letters one by one, which only differs from ``lower`` at the end of Greek words,
+    and parts a sign from letters and digits, but not from other signs.
+    """
+    text = text if "Σ" in text else text.lower()
+    if "_" not in text and not SIGNS.search(text):
+        text = text.replace(".", " .").replace(",", " ,")
+    return text.replace("\n", " ").split(" ")
 
 
 def tokenize(texts: list[str], definition: str) -> list[np.ndarray]:
     """Ids of each text, without special tokens."""
-    plain = [t if "Σ" in t else t.lower() for t in texts]  # the tokenizer lowers letters one by one
-    return _word_ids(definition).ids([t.replace("\n", " ").split(" ") for t in plain])
+    return _word_ids(definition).ids(list(map(_words, texts)))
 
 
 def cut_documents(docs: DataFrame, definition: str, window: int = WINDOW) -> DataFrame:
