@@ -30,6 +30,8 @@ ARC_FIELDS = {
     b"1": ("url", "ip", "date", "content_type", "length"),
     b"2": ("url", "ip", "date", "content_type", "status", "checksum", "location", "offset", "filename", "length"),
 }
+#: Archives are written once and read once or twice, so speed counts for more than size.
+COMPRESSION = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 ID_PREFIX = "urn:arc-record:"
 ARC_RECORD = "key bigint, url string, ip string, date string, payload binary, payload_digest string, payload_bytes bigint"
 
@@ -129,12 +131,13 @@ def write_warc(records: DataFrame, path: str) -> None:
         F.when(again, F.concat(field("WARC-Refers-To", uri(F.col("first"))), field("WARC-Profile", F.lit("http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")))).otherwise(F.lit("")),
         field("Payload-Length", F.col("payload_bytes").cast("string")),
         field("Content-Type", F.lit("application/http; msgtype=response")),
-        field("Content-Length", F.octet_length(block).cast("string")),
+        field("Content-Length", (F.octet_length(http) + F.when(again, 0).otherwise(F.col("payload_bytes"))).cast("string")),
         F.lit("\r\n"),
     )
     whole = F.concat(head.cast("binary"), block).cast("string")  # a cast of bytes keeps them as they are
-    rows = records.join(revisits, "key", "left").repartition(archives, "key").select(whole.alias("value"))
-    rows.write.option("lineSep", "\r\n\r\n").option("compression", "gzip").text(path)
+    dealt = records.repartition(archives, "key")  # the join keeps this partitioning, so payloads move once
+    rows = dealt.join(revisits, "key", "left").select(whole.alias("value"))
+    rows.write.option("lineSep", "\r\n\r\n").options(**COMPRESSION).text(path)
 
 
 def parse_warc(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
