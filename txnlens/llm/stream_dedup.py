@@ -36,6 +36,7 @@ def update_registry(spark: SparkSession, arrivals: str, state_dir: str) -> DataF
     """
     session = spark.newSession()  # the state store setting stays out of the caller's session
     session.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    session.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")  # no disk set aside for small states
     schema = spark.read.parquet(arrivals).schema
     groups = (
         session.readStream.schema(schema)
