@@ -6,9 +6,11 @@ that double in length, and points above the shingle's count are thinned out.  Ea
 its earliest point, and two documents agree in a slot with a probability equal to their
 weighted Jaccard similarity.  Only the points before a short horizon are ever generated.
 
-Documents that agree in a band of slots share a bucket.  Buckets are compared leader by
-leader, never as all pairs: a leader meets every member that is not yet in its class, and a
-bucket is done once its remaining members form one class.  Pairs are verified on the texts.
+Documents that agree in a band of slots share a bucket.  Buckets are never compared as all
+pairs: two leaders of each bucket meet every member that is not yet in their class, and the
+pairs are verified on the texts.  Buckets that still hold several classes are gone through
+once more with other leaders.  A similar pair shares several buckets and would have to be
+passed over in each of them to be missed.
 
 Words are lower-case and parted by white space.  A text of one to four words is one shingle.
 A null text, or one without words, is a class of its own.
@@ -20,7 +22,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txnlens.llm.chunks import slices
@@ -32,8 +34,8 @@ SIMILARITY = 0.8
 #: A pair at the threshold misses every band once in 10,000 pairs.
 BANDS, ROWS = 24, 5
 SLOTS = BANDS * ROWS
-#: Leaders per bucket: one in the first round, then this many times more in each round.
-MORE_LEADERS = 16
+#: Orders of a bucket's members in each round; the first and last of each order are leaders.
+LEADER_ORDERS = (1, 2)
 
 _ODD = 0x9E3779B97F4A7C15
 _INVERSE = pow(_ODD, -1, 1 << 64)
@@ -137,10 +139,8 @@ def sketches(docs: DataFrame) -> DataFrame:
     return rows.mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, digest binary, bands array<binary>")
 
 
-def _verify(pairs: DataFrame, docs: DataFrame, similarity: float, path: str) -> DataFrame:
+def _verify(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """The pairs (a, b) whose texts are at least ``similarity`` alike."""
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = stage(docs.select("doc_id", "text").join(ids, "doc_id", "left_semi"), f"{path}/texts")
     side = lambda name: texts.select(F.col("doc_id").alias(name), F.col("text").alias(f"text_{name}"))
 
     def check(batches):
@@ -166,35 +166,30 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     shared = stage(bands.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket"), f"{run_dir}/shared")
     open_rows = stage(bands.join(shared, "bucket"), f"{run_dir}/buckets")
 
-    edges, classes, leaders, turn = None, None, 1, 0
-    while True:
+    compared = stage(docs.select("doc_id", "text").join(open_rows.select(F.col("member").alias("doc_id")).distinct(), "doc_id", "left_semi"), f"{run_dir}/texts")
+
+    edges, classes, members = None, None, open_rows.withColumn("class", F.col("member"))
+    for turn, orders in enumerate(LEADER_ORDERS):
         path = f"{run_dir}/round-{turn}"
-        if classes is None:
-            members = open_rows.withColumn("class", F.col("member"))
-        else:
+        if turn:
             members = open_rows.join(classes, F.col("member") == F.col("node"), "left").select("bucket", "member", F.coalesce("component", "member").alias("class"))
             mixed = members.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high").select("bucket")
             members = stage(members.join(stage(mixed, f"{path}/mixed"), "bucket"), f"{path}/members")
-        order = Window.partitionBy("bucket").orderBy(F.xxhash64("member"), "member")
-        first = stage(members.withColumn("n", F.row_number().over(order)).where(F.col("n") <= leaders).select("bucket", F.col("member").alias("leader"), F.col("class").alias("led")), f"{path}/leaders")
+        # the first order is the same in all buckets, so that a class of many texts has few leaders
+        ranked = [F.struct(F.xxhash64("member", *(["bucket", F.lit(i)] if turn else [])).alias("rank"), F.col("member").alias("leader"), F.col("class").alias("led")) for i in range(orders)]
+        first = members.groupBy("bucket").agg(F.array(*[f(r) for r in ranked for f in (F.min, F.max)]).alias("leaders"))
         pairs = (
-            members.join(first, "bucket")
-            .where("class != led and member != leader")
+            members.join(stage(first.select("bucket", F.explode(F.array_distinct(F.transform("leaders", lambda r: F.struct(r["leader"], r["led"])))).alias("l")).select("bucket", "l.*"), f"{path}/leaders"), "bucket")
+            .where("class != led")
             .select(F.least("member", "leader").alias("a"), F.greatest("member", "leader").alias("b"))
             .distinct()
         )
-        pairs = stage(pairs, f"{path}/pairs")
-        if pairs.isEmpty():
-            break
-        found = stage(_verify(pairs, docs, similarity, path), f"{path}/edges")
+        found = stage(_verify(stage(pairs, f"{path}/pairs"), compared, similarity), f"{path}/edges")
         edges = found if edges is None else edges.unionByName(found)
         classes = components(edges, f"{path}/components")
-        open_rows = members.join(first, (members["bucket"] == first["bucket"]) & (members["member"] == first["leader"]), "left_anti").select("bucket", "member")
-        leaders, turn = leaders * MORE_LEADERS, turn + 1
 
     named = texts.select("digest", "text_id")
-    if classes is not None:
-        named = named.join(classes, F.col("text_id") == F.col("node"), "left").select("digest", F.coalesce("component", "text_id").alias("text_id"))
+    named = named.join(classes, F.col("text_id") == F.col("node"), "left").select("digest", F.coalesce("component", "text_id").alias("text_id"))
     named = stage(named, f"{run_dir}/named")
     class_id = F.coalesce("text_id", "doc_id")
     return rows.select("doc_id", "digest").join(named, "digest", "left").select("doc_id", class_id.alias("class_id"), class_id.eqNullSafe(F.col("doc_id")).alias("kept"))

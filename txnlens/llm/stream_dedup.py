@@ -12,6 +12,7 @@ Null counts as the empty text.  Of equal texts the row with the largest identifi
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,8 +29,8 @@ def text_digest(text: Column) -> Column:
     return F.sha2(F.coalesce(text, F.lit("")), 256)
 
 
-def update_registry(spark: SparkSession, arrivals: str, state_dir: str) -> DataFrame:
-    """Take the new files of the Parquet folder ``arrivals`` into the state under ``state_dir``.
+def update_registry(spark: SparkSession, schema: T.StructType, state_dir: str) -> DataFrame:
+    """Take the new files below ``arrivals`` in ``state_dir`` into the state kept there.
 
     Returns digest, keep_id, keep_locator and group_size over everything seen so far.  A stopped
     run goes on from its checkpoint; a batch that is repeated overwrites its own folder.
@@ -37,10 +38,9 @@ def update_registry(spark: SparkSession, arrivals: str, state_dir: str) -> DataF
     session = spark.newSession()  # the state store setting stays out of the caller's session
     session.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
     session.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")  # no disk set aside for small states
-    schema = spark.read.parquet(arrivals).schema
     groups = (
         session.readStream.schema(schema)
-        .parquet(arrivals)
+        .parquet(f"{state_dir}/arrivals")
         .groupBy("digest")
         .agg(F.max(F.struct("id", "locator")).alias("keeper"), F.count(F.lit(1)).alias("group_size"))
         .select("digest", F.col("keeper.id").alias("keep_id"), F.col("keeper.locator").alias("keep_locator"), "group_size")
@@ -66,8 +66,8 @@ def deduplicate(docs: DataFrame, *, state_dir: str | None = None, key: Callable[
     run_dir = new_run_dir(spark, "stream_dedup")
     state_dir = state_dir or f"{run_dir}/state"
     arrivals = docs.select(key(F.col("text")).alias("digest"), F.col("doc_id").alias("id"), F.input_file_name().alias("locator"), text_digest(F.col("text")).alias("text_sha256"))
-    rows = stage(arrivals, f"{run_dir}/arrivals")
-    registry = stage(update_registry(spark, f"{run_dir}/arrivals", state_dir), f"{run_dir}/registry")
+    rows = stage(arrivals, f"{state_dir}/arrivals/run={uuid.uuid4().hex}")
+    registry = stage(update_registry(spark, rows.schema, state_dir), f"{run_dir}/registry")
 
     labelled = rows.drop("locator").join(registry.drop("keep_locator"), "digest")
     labelled = stage(labelled.select(F.col("id").alias("doc_id"), "keep_id", "group_size", F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256", "digest"), f"{run_dir}/labelled")

@@ -60,7 +60,7 @@ def max_score(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, i
         rest = np.append(np.cumsum(bounds[order][::-1])[::-1], 0)  # what the terms from here on can add
         seeds = np.flatnonzero(ids[: 64 + k] != own)
         floor = np.sort(vectors[seeds] @ query)[-k] if len(seeds) >= k else -np.inf
-        essential = max(int((rest >= max(floor, 0)).sum()), len(order) // 2)
+        essential = min(len(order), max(int((rest >= max(floor, 0)).sum()), len(order) // 2))
         terms = order[:essential]
         scores = vectors[:, terms] @ query[terms]
         alive = np.flatnonzero((scores + rest[essential] >= floor) & (ids != own))
