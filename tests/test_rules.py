@@ -92,7 +92,7 @@ def test_exact_quantiles_match_numpy_over_several_rounds(spark):
     values = [round(rnd.lognormvariate(5, 2), 2) for _ in range(3000)] + [42.0] * 500 + [float("nan"), None, None]
     df = spark.createDataFrame([(v,) for v in values], "x double")
     probs = [0.0, 0.01, 0.25, 0.5, 0.75, 0.999, 1.0]
-    got = exact_quantiles(df, "x", probs, buckets=8, candidate_limit=20)
+    got = exact_quantiles(df, "x", probs, buckets=8)
     clean = np.array([v for v in values if v is not None and not math.isnan(v)])
     expected = np.quantile(clean, probs)
     assert np.allclose(got, expected, rtol=1e-12, atol=1e-9)

@@ -9,7 +9,7 @@ from txnlens.functions.text import strip_white
 
 # Accepted event-time text: a date, optionally followed by a space or 'T', a time and up to
 # six fraction digits.  Anything else (day-first dates, zones, junk) does not parse.
-TIMESTAMP_TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?)?$"
+TIMESTAMP_TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?)?\z"
 
 # Flag words read as true and as false, compared after trimming and lower-casing.
 TRUE_WORDS = ("true", "t", "yes", "y", "1")
@@ -20,8 +20,9 @@ CSV_NULL_TOKENS = ("", "NA", "N/A", "NULL", "null", "NaN", "None")
 
 # One CSV field: a double-quoted field (holding commas, line breaks, doubled quotes), an
 # unquoted field that does not start with a quote, or nothing.
-_CSV_FIELD = r'"(?:[^"]|"")*"|[^,"][^,]*|'
-CSV_RECORD_PATTERN = rf"^(?:{_CSV_FIELD})(?:,(?:{_CSV_FIELD}))*$"
+# Repeats are possessive: a field's end is never in doubt, and long records need no deep stack.
+_CSV_FIELD = r'"(?:[^"]|"")*+"|[^,"][^,]*+|'
+CSV_RECORD_PATTERN = rf"^(?:{_CSV_FIELD})(?:,(?:{_CSV_FIELD}))*+\z"
 _CSV_FIELD_AFTER_COMMA = rf",({_CSV_FIELD})"
 
 
@@ -30,6 +31,11 @@ def parse_timestamp_text(text: Column) -> Column:
     return F.when(text.rlike(TIMESTAMP_TEXT_PATTERN), text.try_cast("timestamp_ntz"))
 
 
+def parse_amount_text(text: Column) -> Column:
+    """Text to a double; a type suffix as in ``12.5d`` makes it unreadable, hence null."""
+    return F.when(~text.rlike(r"[0-9.][dDfF]\s*\z"), text.try_cast("double"))
+
+
 def parse_flag_lenient(flag: Column, dtype_name: str = "string") -> Column:
     """A never-null boolean: recognised true words are true, everything else false.
 

@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from txnlens.runtime import new_run_dir, stage
+
 
 def fill_forward_backward(
     df: DataFrame,
@@ -38,7 +40,8 @@ def fill_forward_backward(
     original = df.columns
     keys = [*order_by, *[c for c in original if c not in order_by]]
     sort = [F.col(c).asc_nulls_first() for c in keys]
-    ranged = df.repartitionByRange(n, *sort).withColumn("_range", F.spark_partition_id())
+    # Range bounds come from a sample, so the ranged rows are written once and read twice.
+    ranged = stage(df.repartitionByRange(n, *sort).withColumn("_range", F.spark_partition_id()), f"{new_run_dir(spark, 'fill')}/ranged")
     # Both fills use growing frames (linear); a frame running to the partition's end would be
     # recomputed for every row.
     before = Window.partitionBy("_range").orderBy(*sort).rowsBetween(Window.unboundedPreceding, Window.currentRow)

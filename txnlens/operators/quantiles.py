@@ -8,8 +8,7 @@ instead narrows each wanted order statistic with distributed histograms:
 2. each round buckets the values inside every open interval into ``buckets`` equal-width
    bins (a partial aggregate, so only ``buckets`` rows per target leave the executors),
    then keeps the single bin holding the wanted rank;
-3. once a bin holds at most ``candidate_limit`` rows, its distinct values and counts are
-   fetched and the rank is read off exactly.
+3. a rank is found once all values of its bin are equal.
 
 The driver only ever sees bounded histograms.  Each round is one scan of one column, and a
 round shrinks the candidate set about ``buckets``-fold, so a trillion rows need four or five
@@ -25,7 +24,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKETS = 4096
-DEFAULT_CANDIDATE_LIMIT = 100_000
 
 
 def clean_values(df: DataFrame, column: str | Column) -> DataFrame:
@@ -35,27 +33,23 @@ def clean_values(df: DataFrame, column: str | Column) -> DataFrame:
     return df.select(v.alias("v")).where(F.col("v").isNotNull() & ~F.isnan(F.col("v")))
 
 
-def _resolve_ranks(values: DataFrame, ranks: Sequence[int], lo: float, hi: float, buckets: int, limit: int) -> dict[int, float]:
-    # state per rank: [lo, hi, below, exact?]  -- below counts values strictly left of lo's bin
-    state = {k: {"lo": lo, "hi": hi, "below": 0, "exact": False} for k in ranks}
+def _resolve_ranks(values: DataFrame, ranks: Sequence[int], lo: float, hi: float, buckets: int) -> dict[int, float]:
+    # below counts values strictly left of lo's bin
+    state = {k: {"lo": lo, "hi": hi, "below": 0} for k in ranks}
     done: dict[int, float] = {}
     v = F.col("v")
     while len(done) < len(state):
         open_ranks = [k for k in state if k not in done]
         # targets sharing an interval share one histogram
-        intervals: dict[tuple[float, float, bool], list[int]] = {}
+        intervals: dict[tuple[float, float], list[int]] = {}
         for k in open_ranks:
             s = state[k]
-            intervals.setdefault((s["lo"], s["hi"], s["exact"]), []).append(k)
+            intervals.setdefault((s["lo"], s["hi"]), []).append(k)
         keys = list(intervals)
         tagged = []
-        for i, (a, b, exact) in enumerate(keys):
+        for i, (a, b) in enumerate(keys):
             inside = (v >= F.lit(a)) & (v <= F.lit(b))
-            if exact:
-                bucket = v
-            else:
-                width = b - a
-                bucket = F.least(F.floor((v - F.lit(a)) / F.lit(width) * F.lit(float(buckets))), F.lit(buckets - 1)).cast("double")
+            bucket = F.least(F.floor((v - F.lit(a)) / F.lit(b - a) * F.lit(float(buckets))), F.lit(buckets - 1))
             tagged.append(F.when(inside, F.struct(F.lit(i).alias("t"), bucket.alias("b"))))
         exploded = values.select(v, F.explode(F.filter(F.array(*tagged), lambda x: x.isNotNull())).alias("x"))
         rows = (
@@ -73,10 +67,10 @@ def _resolve_ranks(values: DataFrame, ranks: Sequence[int], lo: float, hi: float
                 cum = s["below"]
                 for r in bins:
                     if cum + r["n"] > k:
-                        if key[2] or r["mn"] == r["mx"]:
+                        if r["mn"] == r["mx"]:
                             done[k] = r["mn"]
                         else:
-                            s.update(lo=r["mn"], hi=r["mx"], below=cum, exact=r["n"] <= limit)
+                            s.update(lo=r["mn"], hi=r["mx"], below=cum)
                         break
                     cum += r["n"]
                 else:
@@ -90,7 +84,6 @@ def exact_quantiles(
     probabilities: Sequence[float],
     *,
     buckets: int = DEFAULT_BUCKETS,
-    candidate_limit: int = DEFAULT_CANDIDATE_LIMIT,
 ) -> list[float | None]:
     """Exact quantiles of a numeric column (nulls and NaN ignored), linearly interpolated.
 
@@ -106,7 +99,7 @@ def exact_quantiles(
     if lo == hi:
         found = {k: lo for k in ranks}
     else:
-        found = _resolve_ranks(values, ranks, lo, hi, buckets, candidate_limit)
+        found = _resolve_ranks(values, ranks, lo, hi, buckets)
     out: list[float | None] = []
     for pos in positions:
         k0, k1 = int(math.floor(pos)), int(math.ceil(pos))

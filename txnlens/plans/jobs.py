@@ -13,9 +13,11 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from txnlens.operators import cleaning, features, quality, reports, views
 from txnlens.operators.merge import rejected_updates, status_update_upsert
+from txnlens.runtime import read_if_present
 from txnlens.schema import RAW_RECORD_SCHEMA, STORED_CALENDAR_COLUMNS
 from txnlens.sinks.catalog import publish_views
 from txnlens.sinks.export import export_reports
@@ -259,9 +261,10 @@ def quality_gated_load(spark: SparkSession, raw: DataFrame, out_dir: str) -> Dat
     checks = quality.quality_gate(raw)
     checks.write.mode("overwrite").parquet(f"{out_dir}/checks")
     passed = spark.read.parquet(f"{out_dir}/checks").agg(F.bool_and("passed")).first()[0]
-    cleaned = cleaning.clean_table(raw, work_dir=f"{out_dir}/work").table
     if not passed:
-        return cleaned.limit(0)
+        typed = {"timestamp": "timestamp_ntz", "fraud_flag": "boolean"}
+        return raw.limit(0).select(*[F.lit(None).cast(typed[c]).alias(c) if c in typed else c for c in raw.columns])
+    cleaned = cleaning.clean_table(raw, work_dir=f"{out_dir}/work").table
     cleaned.write.mode("overwrite").parquet(f"{out_dir}/cleaned")
     return spark.read.schema(cleaned.schema).parquet(f"{out_dir}/cleaned")
 
@@ -295,7 +298,7 @@ def status_update_upsert_job(spark: SparkSession, table: DataFrame, updates: Dat
     """Merge status changes into the stored table and replace it atomically.
 
     Rejected changes go to ``out_dir/rejects``.  The merged table is written to a new
-    version folder and the current-version marker is switched only after the write
+    version folder, and a marker with the next number names it only after the write
     completes, so readers see the old or the new table, never half of one; a rerun after a
     stop recomputes the same table.
     """
@@ -303,13 +306,15 @@ def status_update_upsert_job(spark: SparkSession, table: DataFrame, updates: Dat
     merged = status_update_upsert(table, updates)
     version = uuid.uuid4().hex
     merged.write.mode("overwrite").parquet(f"{out_dir}/versions/{version}")
-    spark.createDataFrame([(version,)], "version string").coalesce(1).write.mode("overwrite").json(f"{out_dir}/current")
+    markers = read_if_present(spark, f"{out_dir}/markers")
+    turn = 1 + (markers.agg(F.max("turn")).first()[0] if markers else 0)
+    spark.range(1, numPartitions=1).select(F.lit(turn).cast("bigint").alias("turn"), F.lit(version).alias("version")).write.mode("append").parquet(f"{out_dir}/markers")
     return current_table(spark, out_dir, table.schema)
 
 
 def current_table(spark: SparkSession, out_dir: str, schema) -> DataFrame:
-    """The table version named by the current-version marker."""
-    version = spark.read.json(f"{out_dir}/current").first()["version"]
+    """The table version named by the marker with the highest number."""
+    version = spark.read.parquet(f"{out_dir}/markers").agg(F.max_by("version", "turn")).first()[0]
     return spark.read.schema(schema).parquet(f"{out_dir}/versions/{version}")
 
 
@@ -332,10 +337,9 @@ def api_payload_ingest(spark: SparkSession, responses: DataFrame, out_dir: str)
 def _existing_ids(spark: SparkSession, paths: list[str]) -> DataFrame | None:
     frames = []
     for p in paths:
-        try:
-            frames.append(spark.read.parquet(p).select("response_id"))
-        except Exception:
-            continue
+        found = read_if_present(spark, p)
+        if found is not None:
+            frames.append(found.select("response_id"))
     if not frames:
         return None
     out = frames[0]
@@ -348,31 +352,25 @@ def incremental_clean_append(spark: SparkSession, lines: DataFrame, out_dir: str
     """Clean the CSV files not processed yet and append them to the cleaned table.
 
     Processed file names are kept in a log table beside the output; files in it are skipped.
-    The new batch is cleaned on its own (its own duplicates, medians and fences), appended,
-    and only then are its file names logged, so a run that stops midway is redone in full by
-    the next run.  Returns the cleaned table.
+    The new batch is cleaned on its own (its own duplicates, medians and fences) and written
+    to a folder of its own; only then are its file names logged.  Batches that the log does not
+    name are never read, so a run that stops midway is redone in full by the next run and leaves
+    no rows behind.  Returns the cleaned table.
     """
     table_path, log_path = f"{out_dir}/cleaned", f"{out_dir}/processed_files"
-    try:
-        done = spark.read.parquet(log_path).select("file_name").distinct()
-        fresh = lines.join(done, "file_name", "left_anti")
-    except Exception:
-        fresh = lines
+    log = read_if_present(spark, log_path)
+    fresh = lines if log is None else lines.join(log.select("file_name").distinct(), "file_name", "left_anti")
     batch = uuid.uuid4().hex
     fresh.select("file_name").distinct().write.mode("overwrite").parquet(f"{out_dir}/work/{batch}/files")
     files = spark.read.parquet(f"{out_dir}/work/{batch}/files")
     rows = read_landing(fresh, f"{out_dir}/quarantine/{batch}")
-    if rows.isEmpty():
-        files.withColumn("batch", F.lit(batch)).write.mode("append").parquet(log_path)
-        return _read_or_empty(spark, table_path)
-    cleaned = clean_and_enrich(rows, f"{out_dir}/work/{batch}").select(*ENRICHED_COLUMNS)
-    cleaned.write.mode("append").parquet(table_path)
+    if not rows.isEmpty():
+        cleaned = clean_and_enrich(rows, f"{out_dir}/work/{batch}").select(*ENRICHED_COLUMNS)
+        cleaned.write.mode("overwrite").parquet(f"{table_path}/batch={batch}")
     files.withColumn("batch", F.lit(batch)).write.mode("append").parquet(log_path)
-    return spark.read.schema(_schema(spark, ENRICHED_SCHEMA)).parquet(table_path)
-
-
-def _read_or_empty(spark: SparkSession, path: str) -> DataFrame:
-    try:
-        return spark.read.schema(_schema(spark, ENRICHED_SCHEMA)).parquet(path)
-    except Exception:
-        return spark.createDataFrame([], ENRICHED_SCHEMA)
+    schema = _schema(spark, ENRICHED_SCHEMA)
+    table = read_if_present(spark, table_path, StructType([*schema.fields, StructField("batch", StringType())]))
+    if table is None:
+        return spark.createDataFrame([], schema)
+    complete = spark.read.parquet(log_path).select("batch").distinct()
+    return table.join(complete, "batch", "left_semi").select(*ENRICHED_COLUMNS)

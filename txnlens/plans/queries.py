@@ -173,9 +173,7 @@ def amount_quantiles_approx(
     df = _ledger(spark, data_dir)
     q = df.agg(approx_quantile_column(F.col("amount_inr").cast("double"), list(probabilities), accuracy).alias("q"))
     probs = F.array(*[F.lit(float(p)) for p in probabilities])
-    return q.select(F.inline(F.arrays_zip(probs.alias("probability"), F.col("q").alias("amount")))).select(
-        F.col("probability").cast("double"), F.col("amount").cast("double")
-    )
+    return q.select("q", F.posexplode(probs).alias("i", "probability")).select("probability", F.get("q", "i").cast("double").alias("amount"))
 
 
 def preview_rows(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from txnlens.functions.parsing import parse_amount_text
 from txnlens.schema import INPUT_COLUMNS
 
 _RECORD_AS_TEXT = ", ".join(f"`{c}` string" for c in INPUT_COLUMNS)
@@ -23,7 +24,7 @@ def _record_columns(element: Column) -> list[Column]:
     for c in INPUT_COLUMNS:
         v = rec[c]
         if c == "amount_inr":
-            v = v.try_cast("double")
+            v = parse_amount_text(v)
         elif c == "fraud_flag":
             word = F.lower(v)
             v = F.when(word == "true", F.lit(True)).when(word == "false", F.lit(False))
@@ -47,12 +48,15 @@ def parse_json_bodies(
     bodies of that HTTP status are parsed; others are rejected.
     """
     body = F.col("body")
-    is_array = F.json_array_length(body).isNotNull()
+    # The JSON functions below forgive single quotes and trailing text; a strict parse and the last sign do not.
+    parsed = F.try_parse_json(body)
+    kind = F.schema_of_variant(parsed)
+    is_array = F.coalesce(kind.startswith("ARRAY") & body.rlike(r"\]\s*\z"), F.lit(False))
+    is_object = F.coalesce(kind.startswith("OBJECT") & body.rlike(r"\}\s*\z"), F.lit(False))
     keys = F.json_object_keys(body)
-    is_object = keys.isNotNull()
     data = F.get_json_object(body, "$.data")
     has_data = is_object & F.array_contains(keys, "data") if unwrap_data else F.lit(False)
-    data_is_array = F.json_array_length(data).isNotNull()
+    data_is_array = F.coalesce(F.schema_of_variant(F.try_variant_get(parsed, "$.data", "variant")).startswith("ARRAY"), F.lit(False))
     status_ok = F.col("http_status") == require_status if require_status is not None else F.lit(True)
     reason = (
         F.when(~status_ok, F.concat(F.lit("http_status_"), F.col("http_status").cast("string")))

@@ -22,6 +22,7 @@ from txnlens.functions.parsing import (
     TRUE_WORDS,
     csv_fields,
     csv_record_is_well_formed,
+    parse_amount_text,
     unquote_csv_field,
 )
 from txnlens.schema import INPUT_COLUMNS, STORED_SCHEMA, STORED_TEXT_LIMITS
@@ -64,7 +65,7 @@ def read_landed_csv(lines: DataFrame, columns: tuple[str, ...] = INPUT_COLUMNS)
     for c in columns:
         pos = F.array_position(F.col("_header"), F.lit(c))
         text[c] = F.when(pos > 0, F.try_element_at(F.col("_values"), pos.cast("int")))
-    amount = text["amount_inr"].try_cast("double")
+    amount = parse_amount_text(text["amount_inr"])
     flag_word = F.lower(text["fraud_flag"])
     flag = F.when(flag_word == "true", F.lit(True)).when(flag_word == "false", F.lit(False))
     reason = (
@@ -86,8 +87,8 @@ def read_landed_csv(lines: DataFrame, columns: tuple[str, ...] = INPUT_COLUMNS)
 
 
 # Accepted forms of typed fields in a bulk load.
-BULK_TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(?:\.\d{1,6})?$"
-BULK_AMOUNT_PATTERN = r"^[+-]?(?:\d+(?:\.\d{0,2})?|\.\d{1,2})$"
+BULK_TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(?:\.\d{1,6})?\z"
+BULK_AMOUNT_PATTERN = r"^[+-]?(?:\d+(?:\.\d{0,2})?|\.\d{1,2})\z"
 BULK_AMOUNT_LIMIT = 10**8
 BULK_FLAG_WORDS = TRUE_WORDS + FALSE_WORDS
 

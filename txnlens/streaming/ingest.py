@@ -25,6 +25,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txnlens.runtime import read_if_present
 from txnlens.streaming import run_until_caught_up
 
 STATE_SCHEMA = "transaction_id string, last_ingested timestamp_ntz"
@@ -32,9 +33,8 @@ STATE_SCHEMA = "transaction_id string, last_ingested timestamp_ntz"
 
 def _latest_state(spark: SparkSession, out_dir: str, batch_id: int) -> DataFrame:
     """State written by the most recent batch before ``batch_id`` (empty at the start)."""
-    try:
-        versions = spark.read.parquet(f"{out_dir}/state")
-    except Exception:
+    versions = read_if_present(spark, f"{out_dir}/state")
+    if versions is None:
         return spark.createDataFrame([], STATE_SCHEMA)
     previous = versions.where(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]
     if previous is None:

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnlens.operators.merge import apply_status_updates, rejected_updates, winning_updates
+from txnlens.runtime import read_if_present
 from txnlens.streaming import run_until_caught_up
 
 WINNER_COLUMNS = ("transaction_id", "_new_status", "_new_updated_at", "_update_id")
@@ -44,9 +45,8 @@ def start_status_merge(table: DataFrame, updates_stream: DataFrame, out_dir: str
 
 def merged_table(spark: SparkSession, table: DataFrame, out_dir: str) -> DataFrame:
     """The stored table with the winning change of every batch so far applied."""
-    try:
-        stored = spark.read.parquet(f"{out_dir}/winners")
-    except Exception:
+    stored = read_if_present(spark, f"{out_dir}/winners")
+    if stored is None:
         return table
     order = F.struct(F.col("_new_updated_at"), F.col("_update_id"))
     change = F.struct(*[F.col(c) for c in WINNER_COLUMNS[1:]])
