@@ -7,10 +7,11 @@ its earliest point, and two documents agree in a slot with a probability equal t
 weighted Jaccard similarity.  Only the points before a short horizon are ever generated.
 
 Documents that agree in a band of slots share a bucket.  Buckets are never compared as all
-pairs: two leaders of each bucket meet every member that is not yet in their class, and the
-pairs are verified on the texts.  Buckets that still hold several classes are gone through
-once more with other leaders.  A similar pair shares several buckets and would have to be
-passed over in each of them to be missed.
+pairs.  First two leaders of each bucket meet all of its members, which gathers a large group
+of copies.  Then all members meet up to ``DELEGATES`` others of their bucket that are not yet
+in their class, so that all pairs of a bucket of that size are seen.  A larger bucket draws its
+own delegates, and a similar pair, which shares several buckets, meets other ones in each.
+Pairs whose signatures differ too much are dropped, the others are verified on the texts.
 
 Words are lower-case and parted by white space.  A text of one to four words is one shingle.
 A null text, or one without words, is a class of its own.
@@ -22,11 +23,11 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnlens.llm.chunks import slices
-from txnlens.llm.graph import components
+from txnlens.llm.graph import components, link_to_smallest
 from txnlens.runtime import new_run_dir, stage
 
 WORDS = 5
@@ -34,8 +35,10 @@ SIMILARITY = 0.8
 #: A pair at the threshold misses every band once in 10,000 pairs.
 BANDS, ROWS = 24, 5
 SLOTS = BANDS * ROWS
-#: Orders of a bucket's members in each round; the first and last of each order are leaders.
-LEADER_ORDERS = (1, 2)
+#: Members of a bucket that all others of another class meet.
+DELEGATES = 16
+#: Bits of each slot that are kept to compare signatures, and 64-bit words that hold them.
+BITS, BIT_WORDS = 4, 8
 
 _ODD = 0x9E3779B97F4A7C15
 _INVERSE = pow(_ODD, -1, 1 << 64)
@@ -112,31 +115,60 @@ def _draw(earliest: np.ndarray, owner: np.ndarray, shingles: np.ndarray, counts:
 
 
 def similarities(left: list[str], right: list[str]) -> np.ndarray:
-    """Exact weighted Jaccard similarity of each pair of texts."""
-    (own_a, a, count_a), (own_b, b, count_b) = shingle_counts(left), shingle_counts(right)
-    key = lambda own, x: own.astype(np.uint64) << np.uint64(48) | x
-    _, i, j = np.intersect1d(key(own_a, a), key(own_b, b), assume_unique=True, return_indices=True)
-    both = np.bincount(own_a[i], np.minimum(count_a[i], count_b[j]), len(left))
-    total = np.bincount(own_a, count_a, len(left)) + np.bincount(own_b, count_b, len(left)) - both
-    return both / np.maximum(total, 1)
+    """Exact weighted Jaccard similarity of each pair of texts; a text in many pairs is cut up once."""
+    number: dict[str, int] = {}
+    a, b = (np.array([number.setdefault(t, len(number)) for t in side], np.int64) for side in (left, right))
+    owner, shingles, counts = shingle_counts(list(number))
+    sizes, totals = np.bincount(owner, minlength=len(number)), np.bincount(owner, counts, len(number))
+    first = np.cumsum(sizes) - sizes
+
+    def keyed(texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        pair = np.repeat(np.arange(len(texts)), sizes[texts])
+        place = np.arange(len(pair)) - np.repeat(np.cumsum(sizes[texts]) - sizes[texts], sizes[texts]) + first[texts][pair]
+        return pair.astype(np.uint64) << np.uint64(48) | shingles[place], counts[place]
+
+    (keys_a, counts_a), (keys_b, counts_b) = keyed(a), keyed(b)
+    common, i, j = np.intersect1d(keys_a, keys_b, assume_unique=True, return_indices=True)
+    both = np.bincount((common >> np.uint64(48)).astype(np.int64), np.minimum(counts_a[i], counts_b[j]), len(a))
+    return both / np.maximum(totals[a] + totals[b] - both, 1)
+
+
+def buckets_and_bits(signatures: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bucket of each band, and the lowest bits of all slots, as signed 64-bit values."""
+    buckets = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), (len(signatures), BANDS))
+    for row in range(ROWS):
+        buckets = _mix(buckets * np.uint64(_ODD) + signatures[:, row::ROWS] + np.uint64(1))
+    low = (signatures & 15).astype(np.uint8)
+    bits = np.zeros((len(signatures), 8 * BIT_WORDS), np.uint8)
+    bits[:, : SLOTS // 2] = low[:, ::2] << 4 | low[:, 1::2]
+    return buckets.view(np.int64), bits.view(np.int64)
+
+
+def most_differing_bits(similarity: float) -> int:
+    """Bits in which texts of this similarity differ, plus four standard deviations."""
+    apart = 1 - similarity
+    mean = apart * BITS / 2
+    return int(SLOTS * mean + 4 * (SLOTS * (apart * BITS * (BITS + 1) / 4 - mean**2)) ** 0.5)
 
 
 def sketches(docs: DataFrame) -> DataFrame:
-    """doc_id, digest of the words, and the signature's bands (null where there are no words)."""
+    """doc_id, digest of the words (null where there are none), buckets and signature bits."""
     rows = docs.select("doc_id", "text")
 
+    def lists(values: np.ndarray) -> pa.Array:
+        return pa.ListArray.from_arrays(np.arange(len(values) + 1, dtype=np.int32) * values.shape[1], values.ravel())
+
     def run(batches):
         for batch in batches:
             texts = [t or "" for t in batch.column(1).to_pylist()]
             for start, end in slices(texts):
                 part = texts[start:end]
-                signatures = bag_min_hash(*shingle_counts(part), len(part))
+                buckets, bits = buckets_and_bits(bag_min_hash(*shingle_counts(part), len(part)))
                 digests = [hashlib.blake2b(" ".join(w).encode(), digest_size=16).digest() if (w := t.lower().split()) else None for t in part]
-                bands = [[row[4 * ROWS * i : 4 * ROWS * (i + 1)] for i in range(BANDS)] if d else None for row, d in zip((s.tobytes() for s in signatures), digests, strict=True)]
-                columns = [batch.column(0).slice(start, end - start), pa.array(digests, pa.binary()), pa.array(bands, pa.list_(pa.binary()))]
-                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "digest", "bands"])
+                columns = [batch.column(0).slice(start, end - start), pa.array(digests, pa.binary()), lists(buckets), lists(bits)]
+                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "digest", "buckets", "bits"])
 
-    return rows.mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, digest binary, bands array<binary>")
+    return rows.mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, digest binary, buckets array<bigint>, bits array<bigint>")
 
 
 def _verify(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
@@ -154,6 +186,13 @@ def _verify(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     return both.mapInArrow(check, pairs.schema)
 
 
+def _candidates(members: DataFrame, others: DataFrame, apart: Column, similarity: float) -> DataFrame:
+    """Pairs of a bucket's members and its ``others`` that are ``apart`` and have similar signatures."""
+    differing = sum(F.bit_count(F.col("bits")[i].bitwiseXOR(F.col("other_bits")[i])) for i in range(BIT_WORDS))
+    close = members.join(others, "bucket").where(apart).where(differing <= most_differing_bits(similarity))
+    return close.select(F.least("member", "other").alias("a"), F.greatest("member", "other").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """One row per document: doc_id, class_id (the smallest doc_id of its class) and kept.
 
@@ -161,35 +200,30 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     """
     run_dir = new_run_dir(docs.sparkSession, "near_dedup")
     rows = stage(sketches(docs), f"{run_dir}/sketches")
-    texts = stage(rows.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("text_id"), F.min("bands").alias("bands")), f"{run_dir}/distinct")
-    bands = texts.select("text_id", F.posexplode("bands")).select(F.xxhash64("pos", "col").alias("bucket"), F.col("text_id").alias("member"))
-    shared = stage(bands.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket"), f"{run_dir}/shared")
-    open_rows = stage(bands.join(shared, "bucket"), f"{run_dir}/buckets")
-
-    compared = stage(docs.select("doc_id", "text").join(open_rows.select(F.col("member").alias("doc_id")).distinct(), "doc_id", "left_semi"), f"{run_dir}/texts")
-
-    edges, classes, members = None, None, open_rows.withColumn("class", F.col("member"))
-    for turn, orders in enumerate(LEADER_ORDERS):
-        path = f"{run_dir}/round-{turn}"
-        if turn:
-            members = open_rows.join(classes, F.col("member") == F.col("node"), "left").select("bucket", "member", F.coalesce("component", "member").alias("class"))
-            mixed = members.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high").select("bucket")
-            members = stage(members.join(stage(mixed, f"{path}/mixed"), "bucket"), f"{path}/members")
-        # the first order is the same in all buckets, so that a class of many texts has few leaders
-        ranked = [F.struct(F.xxhash64("member", *(["bucket", F.lit(i)] if turn else [])).alias("rank"), F.col("member").alias("leader"), F.col("class").alias("led")) for i in range(orders)]
-        first = members.groupBy("bucket").agg(F.array(*[f(r) for r in ranked for f in (F.min, F.max)]).alias("leaders"))
-        pairs = (
-            members.join(stage(first.select("bucket", F.explode(F.array_distinct(F.transform("leaders", lambda r: F.struct(r["leader"], r["led"])))).alias("l")).select("bucket", "l.*"), f"{path}/leaders"), "bucket")
-            .where("class != led")
-            .select(F.least("member", "leader").alias("a"), F.greatest("member", "leader").alias("b"))
-            .distinct()
-        )
-        found = stage(_verify(stage(pairs, f"{path}/pairs"), compared, similarity), f"{path}/edges")
-        edges = found if edges is None else edges.unionByName(found)
-        classes = components(edges, f"{path}/components")
-
-    named = texts.select("digest", "text_id")
-    named = named.join(classes, F.col("text_id") == F.col("node"), "left").select("digest", F.coalesce("component", "text_id").alias("text_id"))
+    texts = rows.where("digest is not null").groupBy("digest").agg(F.min(F.struct("doc_id", "buckets", "bits")).alias("t"))
+    texts = stage(texts.select("digest", F.col("t.doc_id").alias("text_id"), "t.buckets", "t.bits"), f"{run_dir}/distinct")
+
+    # the rank is the same in all buckets, so that a class of many texts has few leaders
+    bands = texts.select(F.explode("buckets").alias("bucket"), F.col("text_id").alias("member"), "bits")
+    ranked = F.struct(F.xxhash64("member").alias("rank"), F.col("member").alias("other"), F.col("bits").alias("other_bits"))
+    led = bands.groupBy("bucket").agg(F.min(ranked).alias("first"), F.max(ranked).alias("last")).where("first.other != last.other")
+    leaders = stage(led.select("bucket", F.explode(F.array("first", "last")).alias("l")).select("bucket", "l.*"), f"{run_dir}/leaders")
+    shared = stage(bands.join(leaders.select("bucket").distinct(), "bucket"), f"{run_dir}/buckets")
+    compared = stage(docs.select("doc_id", "text").join(shared.select(F.col("member").alias("doc_id")).distinct(), "doc_id", "left_semi"), f"{run_dir}/texts")
+    pairs = stage(_candidates(shared, leaders, F.expr("member != other"), similarity), f"{run_dir}/leader_pairs")
+    near_leaders = stage(_verify(pairs, compared, similarity), f"{run_dir}/near_leaders")
+    gathered = link_to_smallest(near_leaders, f"{run_dir}/gathered")
+
+    classes = gathered.groupBy(F.col("a").alias("member")).agg(F.min("b").alias("class"))
+    grouped = stage(shared.join(classes, "member", "left").select("bucket", "member", "bits", F.coalesce("class", "member").alias("class")), f"{run_dir}/grouped")
+    drawn = F.row_number().over(Window.partitionBy("bucket").orderBy(F.xxhash64("member", "bucket"), "member"))
+    delegates = grouped.withColumn("place", drawn).where(F.col("place") <= DELEGATES)
+    delegates = delegates.select("bucket", F.col("member").alias("other"), F.col("class").alias("other_class"), F.col("bits").alias("other_bits"))
+    pairs = stage(_candidates(grouped, delegates, F.expr("class != other_class"), similarity).join(pairs, ["a", "b"], "left_anti"), f"{run_dir}/class_pairs")
+    links = stage(_verify(pairs, compared, similarity), f"{run_dir}/links")
+    classes = components(gathered.unionByName(links), f"{run_dir}/classes")
+
+    named = texts.select("digest", "text_id").join(classes, F.col("text_id") == F.col("node"), "left").select("digest", F.coalesce("component", "text_id").alias("text_id"))
     named = stage(named, f"{run_dir}/named")
     class_id = F.coalesce("text_id", "doc_id")
     return rows.select("doc_id", "digest").join(named, "digest", "left").select("doc_id", class_id.alias("class_id"), class_id.eqNullSafe(F.col("doc_id")).alias("kept"))
