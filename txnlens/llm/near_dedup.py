@@ -216,10 +216,12 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
 
     classes = gathered.groupBy(F.col("a").alias("member")).agg(F.min("b").alias("class"))
     grouped = stage(shared.join(classes, "member", "left").select("bucket", "member", "bits", F.coalesce("class", "member").alias("class")), f"{run_dir}/grouped")
-    drawn = F.row_number().over(Window.partitionBy("bucket").orderBy(F.xxhash64("member", "bucket"), "member"))
+    rank = F.struct(F.xxhash64("member", "bucket"), "member")
+    drawn = F.row_number().over(Window.partitionBy("bucket").orderBy(rank))
     delegates = grouped.withColumn("place", drawn).where(F.col("place") <= DELEGATES)
-    delegates = delegates.select("bucket", F.col("member").alias("other"), F.col("class").alias("other_class"), F.col("bits").alias("other_bits"))
-    pairs = stage(_candidates(grouped, delegates, F.expr("class != other_class"), similarity).join(pairs, ["a", "b"], "left_anti"), f"{run_dir}/class_pairs")
+    delegates = delegates.select("bucket", rank.alias("other_rank"), F.col("member").alias("other"), F.col("class").alias("other_class"), F.col("bits").alias("other_bits"))
+    once = (F.col("class") != F.col("other_class")) & (rank > F.col("other_rank"))  # two delegates meet once
+    pairs = stage(_candidates(grouped, delegates, once, similarity).join(pairs, ["a", "b"], "left_anti"), f"{run_dir}/class_pairs")
     links = stage(_verify(pairs, compared, similarity), f"{run_dir}/links")
     classes = components(gathered.unionByName(links), f"{run_dir}/classes")
 
