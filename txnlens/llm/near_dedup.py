@@ -11,6 +11,7 @@ pairs.  First two leaders of each bucket meet all of its members, which gathers
 of copies.  Then all members meet up to ``DELEGATES`` others of their bucket that are not yet
 in their class, so that all pairs of a bucket of that size are seen.  A larger bucket draws its
 own delegates, and a similar pair, which shares several buckets, meets other ones in each.
+A link between two texts that are delegates in none of their large buckets can be missed.
 Pairs whose signatures differ too much are dropped, the others are verified on the texts.
 
 Words are lower-case and parted by white space.  A text of one to four words is one shingle.
