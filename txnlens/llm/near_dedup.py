@@ -8,11 +8,13 @@ weighted Jaccard similarity.  Only the points before a short horizon are ever ge
 
 Documents that agree in a band of slots share a bucket.  Buckets are never compared as all
 pairs.  First two leaders of each bucket meet all of its members, which gathers a large group
-of copies.  Then all members meet up to ``DELEGATES`` others of their bucket that are not yet
-in their class, so that all pairs of a bucket of that size are seen.  A larger bucket draws its
-own delegates, and a similar pair, which shares several buckets, meets other ones in each.
+of copies.  Then all members meet delegates of their bucket that are not yet in their class,
+first a few and then, with the classes found by then, more.  All pairs are seen in a bucket that
+has no more members than delegates.  A larger bucket draws its own delegates, and a similar
+pair, which shares several buckets, meets other ones in each.
 A link between two texts that are delegates in none of their large buckets can be missed.
-Pairs whose signatures differ too much are dropped, the others are verified on the texts.
+Texts that share a bucket with another text get a second, finer signature.  Pairs in which it
+differs too much are dropped, the others are verified on the texts.
 
 Words are lower-case and parted by white space.  A text of one to four words is one shingle.
 A null text, or one without words, is a class of its own.
@@ -28,7 +30,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnlens.llm.chunks import slices
-from txnlens.llm.graph import components, link_to_smallest
+from txnlens.llm.graph import components
 from txnlens.runtime import new_run_dir, stage
 
 WORDS = 5
@@ -36,10 +38,11 @@ SIMILARITY = 0.8
 #: A pair at the threshold misses every band once in 10,000 pairs.
 BANDS, ROWS = 24, 5
 SLOTS = BANDS * ROWS
-#: Members of a bucket that all others of another class meet.
-DELEGATES = 16
-#: Bits of each slot that are kept to compare signatures, and 64-bit words that hold them.
-BITS, BIT_WORDS = 4, 8
+#: Members of a bucket that all others of another class have met after each turn.
+DELEGATES = (16, 64)
+#: Slots of the finer signature, bits kept of each, and 64-bit words that hold them.
+FINE_SLOTS, BITS = 512, 2
+BIT_WORDS = FINE_SLOTS * BITS // 64
 
 _ODD = 0x9E3779B97F4A7C15
 _INVERSE = pow(_ODD, -1, 1 << 64)
@@ -80,9 +83,9 @@ def shingle_counts(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return (keys >> np.uint64(48)).astype(np.int64), keys & np.uint64((1 << 48) - 1), counts
 
 
-def bag_min_hash(owner: np.ndarray, shingles: np.ndarray, counts: np.ndarray, texts: int) -> np.ndarray:
-    """Signature of each text, as ``SLOTS`` unsigned 32-bit values; rows of texts without shingles are 0."""
-    earliest = np.full((texts, SLOTS), np.inf)
+def bag_min_hash(owner: np.ndarray, shingles: np.ndarray, counts: np.ndarray, texts: int, slots: int = SLOTS) -> np.ndarray:
+    """Signature of each text, as ``slots`` unsigned 32-bit values; rows of texts without shingles are 0."""
+    earliest = np.full((texts, slots), np.inf)
     horizon = 8.0 / np.maximum(np.bincount(owner, counts, texts), 1)
     todo = np.zeros(texts, bool)
     todo[owner] = True
@@ -101,17 +104,17 @@ def bag_min_hash(owner: np.ndarray, shingles: np.ndarray, counts: np.ndarray, te
 
 def _draw(earliest: np.ndarray, owner: np.ndarray, shingles: np.ndarray, counts: np.ndarray, horizon: np.ndarray, low: int, length: int, level: int) -> None:
     """Points of each shingle's process on the weights (low, low + length] up to its text's horizon."""
-    time, point = np.zeros(len(owner)), 0
+    time, point, slots = np.zeros(len(owner)), 0, earliest.shape[1]
     while len(owner):
         point += 1
         draw = _mix(shingles * np.uint64(_ODD) + np.uint64(level << 32 | point))
-        time = time - np.log((np.float64(1) + (draw >> np.uint64(12))) / 2**52) / (SLOTS * length)
+        time = time - np.log((np.float64(1) + (draw >> np.uint64(12))) / 2**52) / (slots * length)
         inside = time <= horizon[owner]
         owner, shingles, counts, time, draw = owner[inside], shingles[inside], counts[inside], time[inside], draw[inside]
         place = _mix(draw + np.uint64(1))
         weight = low + 1 + (place >> np.uint64(32)) % np.uint64(length)
         real = weight <= counts.astype(np.uint64)
-        slot = ((place & np.uint64(0xFFFFFFFF)) % np.uint64(SLOTS)).astype(np.int64)
+        slot = ((place & np.uint64(0xFFFFFFFF)) % np.uint64(slots)).astype(np.int64)
         np.minimum.at(earliest, (owner[real], slot[real]), time[real])
 
 
@@ -134,42 +137,60 @@ def similarities(left: list[str], right: list[str]) -> np.ndarray:
     return both / np.maximum(totals[a] + totals[b] - both, 1)
 
 
-def buckets_and_bits(signatures: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The bucket of each band, and the lowest bits of all slots, as signed 64-bit values."""
+def band_buckets(signatures: np.ndarray) -> np.ndarray:
+    """The bucket of each band, as signed 64-bit values."""
     buckets = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), (len(signatures), BANDS))
     for row in range(ROWS):
         buckets = _mix(buckets * np.uint64(_ODD) + signatures[:, row::ROWS] + np.uint64(1))
-    low = (signatures & 15).astype(np.uint8)
-    bits = np.zeros((len(signatures), 8 * BIT_WORDS), np.uint8)
-    bits[:, : SLOTS // 2] = low[:, ::2] << 4 | low[:, 1::2]
-    return buckets.view(np.int64), bits.view(np.int64)
+    return buckets.view(np.int64)
+
+
+def lowest_bits(signatures: np.ndarray) -> np.ndarray:
+    """The lowest ``BITS`` bits of all slots, packed into signed 64-bit values."""
+    bits = np.concatenate([(signatures >> bit & 1).astype(bool) for bit in range(BITS)], axis=1)
+    return np.packbits(bits, axis=1).view(np.int64)
 
 
 def most_differing_bits(similarity: float) -> int:
     """Bits in which texts of this similarity differ, plus four standard deviations."""
     apart = 1 - similarity
     mean = apart * BITS / 2
-    return int(SLOTS * mean + 4 * (SLOTS * (apart * BITS * (BITS + 1) / 4 - mean**2)) ** 0.5)
+    return int(FINE_SLOTS * mean + 4 * (FINE_SLOTS * (apart * BITS * (BITS + 1) / 4 - mean**2)) ** 0.5)
+
+
+def _lists(values: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(np.arange(len(values) + 1, dtype=np.int32) * values.shape[1], values.ravel())
 
 
 def sketches(docs: DataFrame) -> DataFrame:
-    """doc_id, digest of the words (null where there are none), buckets and signature bits."""
+    """doc_id, digest of the words (null where there are none) and buckets."""
     rows = docs.select("doc_id", "text")
 
-    def lists(values: np.ndarray) -> pa.Array:
-        return pa.ListArray.from_arrays(np.arange(len(values) + 1, dtype=np.int32) * values.shape[1], values.ravel())
-
     def run(batches):
         for batch in batches:
             texts = [t or "" for t in batch.column(1).to_pylist()]
             for start, end in slices(texts):
                 part = texts[start:end]
-                buckets, bits = buckets_and_bits(bag_min_hash(*shingle_counts(part), len(part)))
+                buckets = band_buckets(bag_min_hash(*shingle_counts(part), len(part)))
                 digests = [hashlib.blake2b(" ".join(w).encode(), digest_size=16).digest() if (w := t.lower().split()) else None for t in part]
-                columns = [batch.column(0).slice(start, end - start), pa.array(digests, pa.binary()), lists(buckets), lists(bits)]
-                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "digest", "buckets", "bits"])
+                columns = [batch.column(0).slice(start, end - start), pa.array(digests, pa.binary()), _lists(buckets)]
+                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "digest", "buckets"])
+
+    return rows.mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, digest binary, buckets array<bigint>")
+
+
+def with_bits(texts: DataFrame) -> DataFrame:
+    """The rows (doc_id, text) with the bits of their finer signature."""
+
+    def run(batches):
+        for batch in batches:
+            values = batch.column(1).to_pylist()
+            for start, end in slices(values):
+                bits = lowest_bits(bag_min_hash(*shingle_counts(values[start:end]), end - start, FINE_SLOTS))
+                part = batch.slice(start, end - start)
+                yield pa.RecordBatch.from_arrays([*part.columns, _lists(bits)], names=["doc_id", "text", "bits"])
 
-    return rows.mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, digest binary, buckets array<bigint>, bits array<bigint>")
+    return texts.mapInArrow(run, f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, text string, bits array<bigint>")
 
 
 def _verify(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
@@ -201,30 +222,37 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     """
     run_dir = new_run_dir(docs.sparkSession, "near_dedup")
     rows = stage(sketches(docs), f"{run_dir}/sketches")
-    texts = rows.where("digest is not null").groupBy("digest").agg(F.min(F.struct("doc_id", "buckets", "bits")).alias("t"))
-    texts = stage(texts.select("digest", F.col("t.doc_id").alias("text_id"), "t.buckets", "t.bits"), f"{run_dir}/distinct")
+    texts = rows.where("digest is not null").groupBy("digest").agg(F.min(F.struct("doc_id", "buckets")).alias("t"))
+    texts = stage(texts.select("digest", F.col("t.doc_id").alias("text_id"), "t.buckets"), f"{run_dir}/distinct")
 
     # the rank is the same in all buckets, so that a class of many texts has few leaders
-    bands = texts.select(F.explode("buckets").alias("bucket"), F.col("text_id").alias("member"), "bits")
-    ranked = F.struct(F.xxhash64("member").alias("rank"), F.col("member").alias("other"), F.col("bits").alias("other_bits"))
-    led = bands.groupBy("bucket").agg(F.min(ranked).alias("first"), F.max(ranked).alias("last")).where("first.other != last.other")
-    leaders = stage(led.select("bucket", F.explode(F.array("first", "last")).alias("l")).select("bucket", "l.*"), f"{run_dir}/leaders")
-    shared = stage(bands.join(leaders.select("bucket").distinct(), "bucket"), f"{run_dir}/buckets")
-    compared = stage(docs.select("doc_id", "text").join(shared.select(F.col("member").alias("doc_id")).distinct(), "doc_id", "left_semi"), f"{run_dir}/texts")
+    bands = texts.select(F.explode("buckets").alias("bucket"), F.col("text_id").alias("member"))
+    ranked = F.struct(F.xxhash64("member").alias("rank"), "member")
+    led = bands.groupBy("bucket").agg(F.min(ranked).alias("first"), F.max(ranked).alias("last")).where("first.member != last.member")
+    led = stage(led.select("bucket", F.array("first.member", "last.member").alias("leaders")), f"{run_dir}/leaders")
+    members = stage(bands.join(led, "bucket").select("bucket", "member", F.array_contains("leaders", F.col("member")).alias("leads")), f"{run_dir}/members")
+    compared = docs.select("doc_id", "text").join(members.select(F.col("member").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    compared = stage(with_bits(compared), f"{run_dir}/texts")
+    shared = stage(members.join(compared.select(F.col("doc_id").alias("member"), "bits"), "member"), f"{run_dir}/buckets")
+    leaders = shared.where("leads").select("bucket", F.col("member").alias("other"), F.col("bits").alias("other_bits"))
     pairs = stage(_candidates(shared, leaders, F.expr("member != other"), similarity), f"{run_dir}/leader_pairs")
     near_leaders = stage(_verify(pairs, compared, similarity), f"{run_dir}/near_leaders")
-    gathered = link_to_smallest(near_leaders, f"{run_dir}/gathered")
+    classes = components(near_leaders, f"{run_dir}/gathered")
 
-    classes = gathered.groupBy(F.col("a").alias("member")).agg(F.min("b").alias("class"))
-    grouped = stage(shared.join(classes, "member", "left").select("bucket", "member", "bits", F.coalesce("class", "member").alias("class")), f"{run_dir}/grouped")
     rank = F.struct(F.xxhash64("member", "bucket"), "member")
     drawn = F.row_number().over(Window.partitionBy("bucket").orderBy(rank))
-    delegates = grouped.withColumn("place", drawn).where(F.col("place") <= DELEGATES)
-    delegates = delegates.select("bucket", rank.alias("other_rank"), F.col("member").alias("other"), F.col("class").alias("other_class"), F.col("bits").alias("other_bits"))
     once = (F.col("class") != F.col("other_class")) & (rank > F.col("other_rank"))  # two delegates meet once
-    pairs = stage(_candidates(grouped, delegates, once, similarity).join(pairs, ["a", "b"], "left_anti"), f"{run_dir}/class_pairs")
-    links = stage(_verify(pairs, compared, similarity), f"{run_dir}/links")
-    classes = components(gathered.unionByName(links), f"{run_dir}/classes")
+    for met, limit in zip((0, *DELEGATES), DELEGATES):
+        turn = f"{run_dir}/delegates-{limit}"
+        known = classes.select(F.col("node").alias("member"), F.col("component").alias("class"))
+        grouped = shared.join(known, "member", "left").select("bucket", "member", "bits", F.coalesce("class", "member").alias("class"))
+        grouped = stage(grouped, f"{turn}/grouped")
+        delegates = grouped.withColumn("place", drawn).where((F.col("place") > met) & (F.col("place") <= limit))
+        delegates = delegates.select("bucket", rank.alias("other_rank"), F.col("member").alias("other"), F.col("class").alias("other_class"), F.col("bits").alias("other_bits"))
+        new = stage(_candidates(grouped, delegates, once, similarity).join(pairs, ["a", "b"], "left_anti"), f"{turn}/pairs")
+        near = stage(_verify(new, compared, similarity), f"{turn}/near")
+        classes = components(known.toDF("a", "b").unionByName(near), turn)
+        pairs = pairs.unionByName(new)
 
     named = texts.select("digest", "text_id").join(classes, F.col("text_id") == F.col("node"), "left").select("digest", F.coalesce("component", "text_id").alias("text_id"))
     named = stage(named, f"{run_dir}/named")
