@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from txnlens.operators import reports
 from txnlens.operators.fill import fill_forward_backward
 from txnlens.plans import jobs, queries
 from txnlens.runtime import read_if_present
@@ -102,3 +103,28 @@ def test_only_a_missing_table_counts_as_absent(spark, tmp_path):
 def test_quantiles_of_an_empty_amount_column(spark, tmp_path):
     spark.read.parquet(f"{DATA}/ledger.parquet").withColumn("amount_inr", F.lit(None).cast("decimal(10,2)")).write.parquet(f"{tmp_path}/ledger.parquet")
     assert [r["amount"] for r in queries.amount_quantiles_approx(spark, str(tmp_path)).collect()] == [None] * 7
+
+
+def test_fraud_summary_of_an_empty_table(spark):
+    empty = spark.read.parquet(f"{DATA}/ledger.parquet").limit(0)
+    expected = {"total_transactions": 0.0, "fraud_transactions": 0.0, "fraud_rate_percent": None}
+    assert {r["metric"]: r["value"] for r in jobs.suite_reports(empty)["fraud_summary"].collect()} == expected
+    long = reports.report_suite_long(empty).where("report = 'fraud_summary'")
+    assert {r["measure"]: r["value"] for r in long.collect()} == expected
+
+
+def test_full_run_records_each_stage_and_a_failing_one(spark, tmp_path, monkeypatch):
+    lines = spark.read.parquet(f"{DATA}/csv_landing.parquet")
+    run = jobs.etl_full_run(spark, lines, str(tmp_path / "whole"))
+    assert [(r["step"], r["status"]) for r in run.audit.collect()] == [(s, "SUCCESS") for s in ("extraction", "transformation", "loading", "analysis")]
+    total = run.manifest.where("report = 'fraud_summary'").count()
+    assert run.table.count() == run.audit.where("step = 'loading'").first()["record_count"] and total == 2
+
+    def full_disk(*_):
+        raise OSError("no space left")
+
+    monkeypatch.setattr(jobs, "write_csv", full_disk)
+    with pytest.raises(OSError, match="no space"):
+        jobs.etl_full_run(spark, lines, str(tmp_path / "failed"))
+    steps = {r["step"]: r["status"] for r in spark.read.parquet(str(tmp_path / "failed/audit")).collect()}
+    assert steps == {"extraction": "SUCCESS", "transformation": "SUCCESS", "loading": "FAILED"}

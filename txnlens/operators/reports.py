@@ -343,6 +343,8 @@ def reports_from_suite(agg: DataFrame, ids: dict[str, int]) -> dict[str, DataFra
     out: dict[str, DataFrame] = {}
     for name, g in ids.items():
         part = agg.where(F.col("_gid") == g)
+        if name == "fraud_summary":  # grouping sets give no total row for an empty table
+            part = part.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("_rows", "_fraud_n")])
         out[name] = _fraud_summary_rows(part) if name == "fraud_summary" else _finish(part, REPORTS_BY_NAME[name])
     return out
 
@@ -359,14 +361,13 @@ def report_suite_long(df: DataFrame) -> DataFrame:
 
     ``group_key`` joins the key values as text with ``|``; the fraud summary and the amount
     distribution have no key and carry their label in ``measure``.  Grouped reports come from
-    one fused scan; the amount distribution adds the passes of its exact quartiles.
+    one fused scan; the fraud summary adds a pass over the flag, so that an empty table has one
+    too, and the amount distribution the passes of its exact quartiles.
     """
-    agg, ids = report_suite_aggregate(df)
+    agg, ids = report_suite_aggregate(df, [n for n in REPORT_NAMES if n != "fraud_summary"])
     dtypes = dict(agg.dtypes)
     pieces = []
     for name, g in ids.items():
-        if name == "fraud_summary":
-            continue
         r = REPORTS_BY_NAME[name]
         present = F.lit(True)
         for k in r.keys:
@@ -382,27 +383,17 @@ def report_suite_long(df: DataFrame) -> DataFrame:
             for m, kind in r.measures
         ]
         pieces.append(F.when((F.col("_gid") == g) & present, F.array(*entries)))
-    if "fraud_summary" in ids:
-        g = ids["fraud_summary"]
-        rate = round_half_even(F.try_divide(F.col("_fraud_n"), F.col("_rows")) * 100)
-        summary = [
-            ("total_transactions", F.col("_rows")),
-            ("fraud_transactions", F.col("_fraud_n")),
-            ("fraud_rate_percent", rate),
-        ]
-        entries = [
-            F.struct(
-                F.lit("fraud_summary").alias("report"),
-                F.lit(None).cast("string").alias("group_key"),
-                F.lit(m).alias("measure"),
-                e.cast("double").alias("value"),
-            )
-            for m, e in summary
-        ]
-        pieces.append(F.when(F.col("_gid") == g, F.array(*entries)))
     empty = F.array().cast(_LONG_ROW_ARRAY)
     rows = F.flatten(F.array(*[F.coalesce(p, empty) for p in pieces]))
     long = agg.select(F.inline(rows))
+    if FLAG in df.columns:
+        summary = fraud_summary(df).select(
+            F.lit("fraud_summary").alias("report"),
+            F.lit(None).cast("string").alias("group_key"),
+            F.col("metric").alias("measure"),
+            "value",
+        )
+        long = long.unionByName(summary)
     if AMOUNT in df.columns:
         dist = amount_distribution(df).select(
             F.lit("amount_distribution").alias("report"),

@@ -189,9 +189,11 @@ def etl_full_run(
     ``min_retention`` of the rows survive cleaning.  The cleaned table is written as CSV
     (required) under ``out_dir/loaded`` and optionally replaces a database table; reports
     are exported as CSV and JSON; the six dashboard views are published.  Audit rows are
-    appended to ``audit_path`` (default ``out_dir/audit``), failed runs included.
+    appended to ``audit_path`` (default ``out_dir/audit``), failed runs included.  An error in a
+    stage is recorded as a FAILED stage too, and raised.
     """
     audit = StageAudit(spark, audit_path or f"{out_dir}/audit")
+    step = "extraction"
     try:
         raw = _stage(read_landing(lines, f"{out_dir}/quarantine"), f"{out_dir}/extracted")
         check = quality.validate_extract(raw).first()
@@ -200,6 +202,7 @@ def etl_full_run(
             raise PipelineFailed("no rows extracted")
         audit.log("extraction", check["row_count"])
 
+        step = "transformation"
         enriched = clean_and_enrich(raw, f"{out_dir}/work").select(*ENRICHED_COLUMNS)
         enriched = _stage(enriched, f"{out_dir}/enriched")
         validation = quality.validate_transform(raw, enriched).persist()
@@ -209,6 +212,7 @@ def etl_full_run(
             raise PipelineFailed(f"retention {verdict['retention_rate']:.3f} below {min_retention}")
         audit.log("transformation", verdict["transformed_rows"])
 
+        step = "loading"
         write_csv(enriched, f"{out_dir}/loaded")
         loaded = read_csv(spark, f"{out_dir}/loaded", _schema(spark, ENRICHED_SCHEMA))
         if jdbc_url is not None:
@@ -218,16 +222,19 @@ def etl_full_run(
         if not load_check["passed"]:
             raise PipelineFailed("loaded table failed validation")
 
-        manifest = None
+        manifest, step = None, "analysis"
         if run_analysis:
-            manifest = export_reports(spark, suite_reports(loaded), f"{out_dir}/reports", ("csv", "json"))
+            manifest = export_reports(spark, suite_reports(enriched), f"{out_dir}/reports", ("csv", "json"))
             statuses = {r["status"] for r in manifest.select("status").distinct().collect()}
             produced = manifest.select("report").distinct().count() == len(reports.REPORT_NAMES)
             audit.log("analysis", 0, "SUCCESS" if produced and statuses <= {"written", "skipped_empty"} else "PARTIAL")
-        published = publish_views(spark, {name: fn(loaded) for name, fn in views.DASHBOARD_VIEWS.items()})
+        published = publish_views(spark, {name: fn(enriched) for name, fn in views.DASHBOARD_VIEWS.items()})
         return EtlRun(table=loaded, audit=audit.frame(), manifest=manifest, views=published, validation=validation)
     except PipelineFailed:
         return EtlRun(table=None, audit=audit.frame())
+    except Exception:
+        audit.log(step, 0, "FAILED")
+        raise
     finally:
         audit.save()
 
