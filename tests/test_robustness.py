@@ -128,3 +128,13 @@ def test_full_run_records_each_stage_and_a_failing_one(spark, tmp_path, monkeypa
         jobs.etl_full_run(spark, lines, str(tmp_path / "failed"))
     steps = {r["step"]: r["status"] for r in spark.read.parquet(str(tmp_path / "failed/audit")).collect()}
     assert steps == {"extraction": "SUCCESS", "transformation": "SUCCESS", "loading": "FAILED"}
+
+
+def test_cleaning_logs_removed_copies_and_nulls(spark, caplog):
+    raw = spark.read.parquet(f"{DATA}/payments.parquet")
+    with caplog.at_level("INFO"):
+        kept = queries.dedup_exact(spark, DATA).count()
+        queries.clean_table(spark, DATA)
+    assert f"dedup_exact removed {raw.count() - kept} exact copies" in caplog.messages
+    missing = raw.distinct().where("transaction_id is null").count()
+    assert any(m.startswith(f"nulls in transaction_id: {missing} ") for m in caplog.messages)

@@ -9,13 +9,13 @@ Jobs that write files do so in a fresh folder under the session's checkpoint roo
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from txnlens.operators import cleaning, features, quality, reports, views
 from txnlens.operators.quantiles import approx_quantile_column
 from txnlens.plans import jobs
-from txnlens.runtime import new_run_dir
+from txnlens.runtime import new_run_dir, stage
 from txnlens.sources.files import read_table
 from txnlens.sources.json_bodies import read_json_files
 from txnlens.sources.landing_csv import bulk_load_landed_csv, read_landed_csv
@@ -37,8 +37,11 @@ def _landing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedup_exact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw payments without exact copies (every column equal)."""
-    return cleaning.dedup_exact(_payments(spark, data_dir))
+    """Raw payments without exact copies (every column equal); the number removed is logged."""
+    before, after = Observation(), Observation()
+    kept = stage(cleaning.dedup_exact(_payments(spark, data_dir), (before, after)), new_run_dir(spark, "dedup_exact"))
+    cleaning.log.info("dedup_exact removed %s exact copies", before.get["rows"] - after.get["rows"])
+    return kept
 
 
 def fill_text_unknown(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,11 +60,15 @@ def fill_forward_backward(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.fill_forward_backward(df, ["updated_at", "landed_at"], list(cleaning.RAW_FILL_ORDER))
 
 
+def _log_nulls(profile: DataFrame) -> None:
+    for row in profile.collect():
+        cleaning.log.info("nulls in %s: %s (%.3f%%)", row["column_name"], row["null_count"], row["null_percentage"])
+
+
 def handle_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw payments after the missing-value rules; the null profile is logged first."""
     df = _payments(spark, data_dir)
-    for row in cleaning.profile_nulls(df).collect():
-        cleaning.log.info("nulls in %s: %s (%.3f%%)", row["column_name"], row["null_count"], row["null_percentage"])
+    _log_nulls(cleaning.profile_nulls(df))
     return cleaning.handle_missing(df, stage_dir=new_run_dir(spark, "handle_missing"))
 
 
@@ -106,9 +113,10 @@ def outlier_fences_approx(spark: SparkSession, data_dir: str, accuracy: int = 10
 
 
 def clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw payments through the whole cleaning chain."""
+    """Raw payments through the whole cleaning chain; removed copies and nulls before filling are logged."""
     run = cleaning.clean_table(_payments(spark, data_dir))
     cleaning.log.info("clean_table removed %s exact copies", run.duplicates_removed)
+    _log_nulls(run.nulls_before_fill)
     return run.table
 
 
