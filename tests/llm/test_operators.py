@@ -146,6 +146,14 @@ def test_near_duplicates_equal_brute_force(spark, odd):
     assert near_dedup.near_duplicates(odd).where("kept").count() == len(ODD) - 1
 
 
+def test_copies_among_many_pages_on_one_template_are_found(spark):
+    template = [f"t{i}" for i in range(90)]
+    pages = [" ".join([*template, *(f"p{n}-{i}" for i in range(3)), *(f"p{n}-{side}-{i}" for i in range(11))]) for n in range(1_500) for side in "ab"]
+    rows = near_dedup.near_duplicates(spark.createDataFrame(list(enumerate(pages)), "doc_id bigint, text string"))
+    assert near_dedup.similarities([pages[0]] * 2, [pages[1], pages[2]]).round(2).tolist() == [0.8, 0.75]
+    assert rows.where("class_id != doc_id - doc_id % 2").count() == 0
+
+
 def test_signatures_estimate_weighted_similarity():
     left = " ".join(f"a{i} b c d e" for i in range(60)) + " x y z u v" * 40
     right = " ".join(f"a{i} b c d e" for i in range(45)) + " x y z u v" * 25

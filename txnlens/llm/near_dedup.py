@@ -8,14 +8,16 @@ weighted Jaccard similarity.  Only the points before a short horizon are ever ge
 
 Documents that agree in a band of slots share a bucket.  Buckets are never compared as all
 pairs.  First two leaders of each bucket meet all of its members, which gathers a large group
-of copies.  Then all members meet delegates of their bucket that are not yet in their class,
-first a few and then, with the classes found by then, more.  All pairs are seen in a bucket that
-has no more members than delegates.  A larger bucket draws its own delegates, and a similar
-pair, which shares several buckets, meets other ones in each.
-A link between two texts that are delegates in none of their large buckets can be missed.
+of copies.  Then all members meet delegates of their bucket that are not yet in their class.
+All pairs are seen in a bucket that has no more members than delegates.
 Texts that share a bucket with another text get a second, finer signature.  Pairs in which it
 differs too much are dropped, the others are verified on the texts.
 
+The members of larger buckets that are not delegates there meet by their rarest shingles.  With
+all shingles in one order, similar texts share one so early that enough of both texts is left
+after it.  Shingles held by a single class come first and link nothing, so neither a large
+group of copies nor many pages on one template are compared as all pairs.  This search is exact.
+
 Words are lower-case and parted by white space.  A text of one to four words is one shingle.
 A null text, or one without words, is a class of its own.
 """
@@ -38,8 +40,8 @@ SIMILARITY = 0.8
 #: A pair at the threshold misses every band once in 10,000 pairs.
 BANDS, ROWS = 24, 5
 SLOTS = BANDS * ROWS
-#: Members of a bucket that all others of another class have met after each turn.
-DELEGATES = (16, 64)
+#: Members of a bucket that meet all others of another class; the rest meet by rare shingles.
+DELEGATES = 16
 #: Slots of the finer signature, bits kept of each, and 64-bit words that hold them.
 FINE_SLOTS, BITS = 512, 2
 BIT_WORDS = FINE_SLOTS * BITS // 64
@@ -215,6 +217,52 @@ def _candidates(members: DataFrame, others: DataFrame, apart: Column, similarity
     return close.select(F.least("member", "other").alias("a"), F.greatest("member", "other").alias("b")).distinct()
 
 
+def _shingles(texts: DataFrame) -> DataFrame:
+    """member, class, size (all shingles of the text), shingle and weight (its count) of the rows (member, class, text)."""
+
+    def run(batches):
+        for batch in batches:
+            values = batch.column(2).to_pylist()
+            for start, end in slices(values):
+                owner, shingles, counts = shingle_counts(values[start:end])
+                sizes = np.bincount(owner, counts, end - start).astype(np.int64)
+                columns = [*(batch.column(i).slice(start, end - start).take(pa.array(owner)) for i in (0, 1)), *map(pa.array, (sizes[owner], shingles.astype(np.int64), counts))]
+                yield pa.RecordBatch.from_arrays(columns, names=["member", "class", "size", "shingle", "weight"])
+
+    id_type = texts.schema["member"].dataType.simpleString()
+    return texts.select("member", "class", "text").mapInArrow(run, f"member {id_type}, class {id_type}, size bigint, shingle bigint, weight bigint")
+
+
+def _rare_pairs(texts: DataFrame, similarity: float, path: str) -> DataFrame:
+    """Pairs (a, b) of different classes among ``texts`` (member, class, text) that can be ``similarity`` alike.
+
+    A pair that is has common shingles of at least ``similarity / (1 + similarity)`` of both sizes.
+    """
+    shingles = stage(_shingles(texts), f"{path}/shingles")
+    spread = shingles.groupBy("shingle").agg(F.count(F.lit(1)).alias("texts"), F.min("class").alias("low"), F.max("class").alias("high"))
+    held = shingles.join(spread.where("low != high").select("shingle", "texts"), "shingle")
+    rest = Window.partitionBy("member").orderBy(F.desc("texts"), "shingle").rowsBetween(Window.unboundedPreceding, 0)
+    least = similarity - 1e-9
+    early = stage(held.withColumn("left", F.sum("weight").over(rest)).where(F.col("left") >= least * F.col("size")).drop("texts", "weight"), f"{path}/early")
+    common = least / (1 + least)
+
+    # both texts' sizes, in bands of 5 %, are part of the key, as far as enough is left for them
+    band = lambda size: F.floor(20 * F.log(size))
+    size, most = F.col("size"), F.col("left") / common - F.col("size")
+    bands = lambda low, high: F.explode(F.sequence(band(low), band(F.greatest(low, high))))
+    shorter = early.where(F.col("left") >= 2 * common * size).withColumn("low", band(size)).withColumn("high", bands(size, F.least(size / least, most)))
+    longer = early.withColumn("high", band(size)).withColumn("low", bands(least * size, F.least(size, most)))
+    longer = longer.select("shingle", "low", "high", *[F.col(c).alias(f"other_{c}") for c in ("member", "class", "size", "left")])
+
+    # classes meet before their members do, so no class meets itself
+    key = ["shingle", "low", "high"]
+    apart = shorter.select(*key, "class").distinct().join(longer.select(*key, "other_class").distinct(), key).where("class != other_class")
+    ordered = F.struct("size", "member") < F.struct("other_size", "other_member")
+    enough = F.least("left", "other_left") >= common * (size + F.col("other_size"))
+    met = shorter.join(apart, [*key, "class"]).join(longer, [*key, "other_class"]).where(ordered & enough)
+    return met.select(F.least("member", "other_member").alias("a"), F.greatest("member", "other_member").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """One row per document: doc_id, class_id (the smallest doc_id of its class) and kept.
 
@@ -242,17 +290,21 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     rank = F.struct(F.xxhash64("member", "bucket"), "member")
     drawn = F.row_number().over(Window.partitionBy("bucket").orderBy(rank))
     once = (F.col("class") != F.col("other_class")) & (rank > F.col("other_rank"))  # two delegates meet once
-    for met, limit in zip((0, *DELEGATES), DELEGATES):
-        turn = f"{run_dir}/delegates-{limit}"
-        known = classes.select(F.col("node").alias("member"), F.col("component").alias("class"))
-        grouped = shared.join(known, "member", "left").select("bucket", "member", "bits", F.coalesce("class", "member").alias("class"))
-        grouped = stage(grouped, f"{turn}/grouped")
-        delegates = grouped.withColumn("place", drawn).where((F.col("place") > met) & (F.col("place") <= limit))
-        delegates = delegates.select("bucket", rank.alias("other_rank"), F.col("member").alias("other"), F.col("class").alias("other_class"), F.col("bits").alias("other_bits"))
-        new = stage(_candidates(grouped, delegates, once, similarity).join(pairs, ["a", "b"], "left_anti"), f"{turn}/pairs")
-        near = stage(_verify(new, compared, similarity), f"{turn}/near")
-        classes = components(known.toDF("a", "b").unionByName(near), turn)
-        pairs = pairs.unionByName(new)
+    known = classes.toDF("member", "class")
+    grouped = shared.join(known, "member", "left").select("bucket", "member", "bits", F.coalesce("class", "member").alias("class"))
+    grouped = stage(grouped.withColumn("place", drawn), f"{run_dir}/grouped")
+    delegates = grouped.where(F.col("place") <= DELEGATES)
+    delegates = delegates.select("bucket", rank.alias("other_rank"), F.col("member").alias("other"), F.col("class").alias("other_class"), F.col("bits").alias("other_bits"))
+    new = stage(_candidates(grouped, delegates, once, similarity).join(pairs, ["a", "b"], "left_anti"), f"{run_dir}/delegate_pairs")
+    near = stage(_verify(new, compared, similarity), f"{run_dir}/near_delegates")
+    classes = components(known.toDF("a", "b").unionByName(near), f"{run_dir}/met")
+
+    known = classes.toDF("member", "class")
+    rest = grouped.where(F.col("place") > DELEGATES).select("member").distinct().join(known, "member", "left")
+    rest = rest.join(compared.withColumnRenamed("doc_id", "member"), "member").select("member", F.coalesce("class", "member").alias("class"), "text")
+    rare = stage(_rare_pairs(rest, similarity, f"{run_dir}/rare"), f"{run_dir}/rare_pairs")
+    near = stage(_verify(rare, compared, similarity), f"{run_dir}/near_rare")
+    classes = components(known.toDF("a", "b").unionByName(near), f"{run_dir}/linked")
 
     named = texts.select("digest", "text_id").join(classes, F.col("text_id") == F.col("node"), "left").select("digest", F.coalesce("component", "text_id").alias("text_id"))
     named = stage(named, f"{run_dir}/named")
