@@ -179,6 +179,18 @@ def test_licenses(spark, empty):
     assert licenses.scan_licenses(empty).count() == 0
 
 
+def test_licenses_inside_prose(spark):
+    prose = "the old mill by the river has been turning since the days when farmers came here from every valley around"
+    lines = [
+        f"{prose}. Licensed under the Apache License, Version 2.0. {prose}.",
+        f"{prose} and the code is released under the MIT License while {prose}",
+        " ".join([prose, *licenses.EXAMPLES["bsd"][4:6], prose]),
+        f"{prose}. He lost his driving licence in town. {prose}",
+    ]
+    rows = by_id(licenses.scan_licenses(spark.createDataFrame(list(enumerate(lines)), "doc_id bigint, text string")))
+    assert [(rows[i]["licenses"], rows[i]["n_paragraphs"]) for i in range(4)] == [(["apache"], 1), (["mit"], 1), (["bsd"], 1), ([], 0)]
+
+
 def test_archives_round_trip(spark, tmp_path):
     body = "<p>" + "é" * 60 + "\r\n\r\nWARC/1.1</p>"
     pages = {1: body, 2: "", 3: body, 4: "short", 5: "short"}

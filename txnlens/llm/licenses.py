@@ -1,9 +1,11 @@
 """Licence families named in a document's paragraphs.
 
-A paragraph that holds one of ``CUES`` is classified by sparse logistic regression over its
-words and word pairs, trained on ``EXAMPLES``.  A prediction stands if its probability reaches
-a threshold calibrated on examples left out of the training, and if the paragraph shares
-enough word triples with that family's examples; otherwise the licence is ``unknown``.
+Paragraphs are cut into sentences, and long sentences into overlapping windows of words, so that
+the text around a statement has no say.  A window that holds one of ``CUES`` is classified by
+sparse logistic regression over its words and word pairs, trained on ``EXAMPLES``.  A prediction
+stands if its probability reaches a threshold calibrated on examples left out of the training,
+and if the window shares enough word triples with that family's examples.  A sentence in which
+no prediction stands has the licence ``unknown``.
 
 Everything runs as DataFrame expressions and Spark ML transformers inside the JVM.  Null and
 empty texts have no licence.
@@ -22,8 +24,10 @@ from txnlens.runtime import new_run_dir, stage
 #: Without one of these (in lower case) a paragraph cannot be a licence statement.
 CUES = ("licen", "copyright", "warrant", "permission", "redistribut", "public domain", "spdx", "all rights reserved", "creative commons")
 NONE, UNKNOWN = "none", "unknown"
-#: Share of a paragraph's word triples that its family's examples must hold.
+#: Share of a window's word triples that its family's examples must hold.
 SHARED_TRIPLES = 0.3
+#: Words of a window, and from one start to the next; any seven neighbouring words share a window.
+WINDOW, STEP = 12, 6
 
 #: Statements by licence family, as they commonly stand in documents.
 EXAMPLES = {
@@ -111,6 +115,13 @@ def grams(tokens: Column, n: int) -> Column:
     return F.transform(starts, lambda i: F.array_join(F.slice(tokens, i, n), " "))
 
 
+def windows(sentence: Column) -> Column:
+    """The sentence's words in overlapping windows, as texts; a short sentence is one window."""
+    tokens = words(sentence)
+    starts = F.sequence(F.lit(1), F.greatest(F.size(tokens) - WINDOW + STEP, F.lit(1)), F.lit(STEP))
+    return F.transform(starts, lambda i: F.array_join(F.slice(tokens, i, WINDOW), " "))
+
+
 def _features(paragraphs: DataFrame) -> DataFrame:
     tokens = paragraphs.withColumn("words", words(F.col("paragraph")))
     return tokens.withColumn("grams", F.concat("words", grams(F.col("words"), 2))).withColumn("triples", grams(F.col("words"), 3))
@@ -122,7 +133,7 @@ def _examples(spark: SparkSession) -> DataFrame:
 
 
 class LicenseClassifier:
-    """Predicts the licence family of paragraphs."""
+    """Predicts the licence family of short texts."""
 
     def __init__(self, spark: SparkSession):
         families = list(EXAMPLES)
@@ -167,9 +178,15 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     hinted = lambda text: F.greatest(*[F.lower(text).contains(cue) for cue in CUES])
-    paragraphs = docs.where(hinted(F.col("text"))).select("doc_id", F.explode(F.split("text", "\n")).alias("paragraph")).where(hinted(F.col("paragraph")))
+    paragraphs = docs.where(hinted(F.col("text"))).select("doc_id", F.posexplode(F.split("text", "\n")).alias("place", "whole")).where(hinted(F.col("whole")))
+    sentences = paragraphs.select("doc_id", "place", F.posexplode(F.split("whole", r"(?<=[.!?;])\s+")).alias("sentence", "words")).where(hinted(F.col("words")))
+    pieces = sentences.select("doc_id", "place", "sentence", F.explode(windows(F.col("words"))).alias("paragraph")).where(hinted(F.col("paragraph")))
     run_dir = new_run_dir(spark, "licenses")
-    stated = LicenseClassifier(spark).classify(stage(paragraphs, f"{run_dir}/paragraphs"))
-    by_document = stated.groupBy("doc_id").agg(F.sort_array(F.collect_set("license")).alias("licenses"), F.count(F.lit(1)).alias("n_paragraphs"), F.max("probability").alias("probability"))
+    stated = LicenseClassifier(spark).classify(stage(pieces, f"{run_dir}/pieces"))
+    known = F.collect_set(F.when(F.col("license") != UNKNOWN, F.col("license")))
+    by_sentence = stated.groupBy("doc_id", "place", "sentence").agg(known.alias("known"), F.max("probability").alias("probability"))
+    by_sentence = by_sentence.withColumn("licenses", F.when(F.size("known") > 0, F.col("known")).otherwise(F.array(F.lit(UNKNOWN))))
+    licenses = F.sort_array(F.array_distinct(F.flatten(F.collect_set("licenses"))))
+    by_document = by_sentence.groupBy("doc_id").agg(licenses.alias("licenses"), F.count_distinct("place").alias("n_paragraphs"), F.max("probability").alias("probability"))
     found = docs.select("doc_id").join(stage(by_document, f"{run_dir}/found"), "doc_id", "left")
     return found.select("doc_id", F.coalesce("licenses", F.array().cast("array<string>")).alias("licenses"), F.coalesce("n_paragraphs", F.lit(0)).alias("n_paragraphs"), "probability")
