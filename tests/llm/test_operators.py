@@ -191,6 +191,14 @@ def test_licenses_inside_prose(spark):
     assert [(rows[i]["licenses"], rows[i]["n_paragraphs"]) for i in range(4)] == [(["apache"], 1), (["mit"], 1), (["bsd"], 1), ([], 0)]
 
 
+def test_every_licence_example_is_found(spark):
+    lines = [(family, text) for family, texts in licenses.EXAMPLES.items() for text in texts]
+    lines += [("gpl", "Released under GPLv3"), ("apache", "Code: Apache-2.0"), ("none", "Er kam mit ihr"), ("none", "mit uns"), ("none", "The album was released under the old label.")]
+    rows = by_id(licenses.scan_licenses(spark.createDataFrame([(i, text) for i, (_, text) in enumerate(lines)], "doc_id bigint, text string")))
+    got = [(rows[i]["licenses"], text) for i, (_, text) in enumerate(lines)]
+    assert got == [([] if family == "none" else [family], text) for family, text in lines]
+
+
 def test_archives_round_trip(spark, tmp_path):
     body = "<p>" + "é" * 60 + "\r\n\r\nWARC/1.1</p>"
     pages = {1: body, 2: "", 3: body, 4: "short", 5: "short"}

@@ -1,11 +1,13 @@
 """Licence families named in a document's paragraphs.
 
 Paragraphs are cut into sentences, and long sentences into overlapping windows of words, so that
-the text around a statement has no say.  A window that holds one of ``CUES`` is classified by
-sparse logistic regression over its words and word pairs, trained on ``EXAMPLES``.  A prediction
+the text around a statement has no say.  A window that holds one of ``CUES``, or a name that only
+one family's examples repeat, is classified by sparse logistic regression over its words and word
+pairs, trained on ``EXAMPLES``.  A prediction
 stands if its probability reaches a threshold calibrated on examples left out of the training,
-and if the window shares enough word triples with that family's examples.  A sentence in which
-no prediction stands has the licence ``unknown``.
+and if the window shares enough word triples with that family's examples.  A sentence with a cue
+in which no prediction stands has the licence ``unknown``; a name alone, which can be a common word
+of another language, states nothing.
 
 Everything runs as DataFrame expressions and Spark ML transformers inside the JVM.  Null and
 empty texts have no licence.
@@ -13,6 +15,9 @@ empty texts have no licence.
 
 from __future__ import annotations
 
+import re
+from collections import Counter
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
@@ -21,7 +26,7 @@ from pyspark.sql import functions as F
 
 from txnlens.runtime import new_run_dir, stage
 
-#: Without one of these (in lower case) a paragraph cannot be a licence statement.
+#: Parts of words (in lower case) that speak of licences in general.
 CUES = ("licen", "copyright", "warrant", "permission", "redistribut", "public domain", "spdx", "all rights reserved", "creative commons")
 NONE, UNKNOWN = "none", "unknown"
 #: Share of a window's word triples that its family's examples must hold.
@@ -60,6 +65,9 @@ EXAMPLES = {
         "You should have received a copy of the GNU General Public License along with this program.",
         "This project is licensed under the GNU General Public License, version 3.",
         "Distributed under the GNU Lesser General Public License.",
+        "Released under GPLv3.",
+        "Licensed under GPLv2 or later.",
+        "The code is released under GPLv3.",
     ),
     "bsd": (
         "Released under the BSD 3-Clause License.",
@@ -104,6 +112,21 @@ EXAMPLES = {
 }
 
 
+def _names() -> list[str]:
+    """Words with a letter that several examples of one licence family hold, and those of no other."""
+    used = {family: Counter(w for text in texts for w in set(re.findall(r"[^\W_]+", text.lower()))) for family, texts in EXAMPLES.items()}
+    families = [f for f in EXAMPLES if f not in (NONE, UNKNOWN)]
+    return sorted(w for f in families for w, n in used[f].items() if n > 1 and not w.isdigit() and not any(w in used[other] for other in EXAMPLES if other != f))
+
+
+#: Finds a cue, or a family's own word standing alone, in lower-case text.
+HINT = "|".join(CUES) + r"|(?<![\p{L}\p{N}])(?:" + "|".join(_names()) + r")(?![\p{L}\p{N}])"
+
+
+def has_cue(text: Column) -> Column:
+    return F.greatest(*[F.lower(text).contains(cue) for cue in CUES])
+
+
 def words(text: Column) -> Column:
     """Lower-case words; signs part them, dots inside numbers too."""
     return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
@@ -165,9 +188,10 @@ class LicenseClassifier:
         """``paragraphs`` (with a column paragraph) that state a licence, with license and probability."""
         judged = self._judge(_features(paragraphs)).where(F.col("predicted") != NONE)
         compared = judged.join(F.broadcast(self.templates), F.col("predicted") == F.col("family"))  # one row per family
-        shared = F.size(F.array_intersect("triples", "template")) >= SHARED_TRIPLES * F.size(F.array_distinct("triples"))
-        sure = (F.col("probability") >= self.threshold) & shared
-        return compared.withColumn("license", F.when(sure, F.col("predicted")).otherwise(F.lit(UNKNOWN))).select(*paragraphs.columns, "license", "probability")
+        shared, cue = F.size(F.array_intersect("triples", "template")), has_cue(F.col("paragraph"))
+        enough = (shared >= SHARED_TRIPLES * F.size(F.array_distinct("triples"))) & (cue | (shared > 0))
+        sure = (F.col("probability") >= self.threshold) & enough
+        return compared.where(sure | cue).withColumn("license", F.when(sure, F.col("predicted")).otherwise(F.lit(UNKNOWN))).select(*paragraphs.columns, "license", "probability")
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:
@@ -177,9 +201,9 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     surest one, null without any.
     """
     spark = docs.sparkSession
-    hinted = lambda text: F.greatest(*[F.lower(text).contains(cue) for cue in CUES])
+    hinted = lambda text: F.lower(text).rlike(HINT)
     paragraphs = docs.where(hinted(F.col("text"))).select("doc_id", F.posexplode(F.split("text", "\n")).alias("place", "whole")).where(hinted(F.col("whole")))
-    sentences = paragraphs.select("doc_id", "place", F.posexplode(F.split("whole", r"(?<=[.!?;])\s+")).alias("sentence", "words")).where(hinted(F.col("words")))
+    sentences = paragraphs.select("doc_id", "place", F.posexplode(F.split("whole", r"(?<=[.!?])\s+")).alias("sentence", "words")).where(hinted(F.col("words")))
     pieces = sentences.select("doc_id", "place", "sentence", F.explode(windows(F.col("words"))).alias("paragraph")).where(hinted(F.col("paragraph")))
     run_dir = new_run_dir(spark, "licenses")
     stated = LicenseClassifier(spark).classify(stage(pieces, f"{run_dir}/pieces"))
