@@ -172,6 +172,13 @@ def test_personal_data(odd, empty):
     assert pii.mask("to a@b.co now", [("email", 3, 9)]) == "to <email> now"
 
 
+def test_numbers_without_a_cue_just_before_them():
+    # all numbers are made up for the test
+    texts = ["SSN of the applicant is 078-05-1120", "212-555-0178 (phone)", "(212) 555-0143", "We met at noon. (646) 555-0172 is where she lives now.", "in 2019 we sold 1,200 units of part 219-09-9999", "7 " * 30_000]
+    found = [[(k, t[s:e]) for k, s, e in added] for t, (_, added) in zip(texts, pii.find_spans(texts), strict=True)]
+    assert found == [[("ssn", "078-05-1120")], [("phone", "212-555-0178")], [("phone", "(212) 555-0143")], [("phone", "(646) 555-0172")], [], []]
+
+
 def test_licenses(spark, empty):
     lines = [None, "", "Intro.\nReleased under the MIT License.\nLicensed under CC BY-NC 4.0.", "All rights reserved.", "He lost his driving licence in town.", "plain"]
     rows = by_id(licenses.scan_licenses(spark.createDataFrame(list(enumerate(lines)), "doc_id bigint, text string")))

@@ -2,8 +2,8 @@
 
 The patterns find e-mail addresses, IPv4 addresses, card numbers and phone numbers with a
 country code.  A linear-chain conditional random field adds what they miss: numbers written
-in other shapes whose surroundings say what they are.  Its features are word shapes and cue
-words nearby; it is trained on ``EXAMPLES`` and decoded by Viterbi for all chains of a batch
+in other shapes.  Its features are word shapes, the word before, and cue words close by, further
+ahead and behind, so a telling shape needs no cue; it is trained on ``EXAMPLES`` and decoded by Viterbi for all chains of a batch
 at once.  Only tokens with a digit can be part of such a span, so the text falls into short
 independent chains around them, and text without digits needs no decoding.
 
@@ -111,6 +111,32 @@ EXAMPLES = (
     "model X1234567 sells for 99",
     "isbn 978-3-16-148410-0 in print",
     "part 219-09-9999 is sold out",
+    "SSN of the applicant is [ssn|078-05-1120]",
+    "the social security number that the clerk wrote down was [ssn|219-09-9999]",
+    "[ssn|457-55-5462] is my ssn",
+    "he gave [ssn|457-55-5462] at the desk",
+    "[phone|212-555-0178] (phone)",
+    "[phone|555-0134] is my phone",
+    "[phone|030 555 0199] (Telefon)",
+    "[phone|(212) 555-0143]",
+    "[phone|212-555-0178]",
+    "we are at [phone|(415) 555-0190] all day",
+    "reach us under [phone|646-555-0111] today",
+    "the phone of the night desk is [phone|646-555-0111]",
+    "[passport|X1234567] is the passport of the guest",
+    "the passport of the guest has number [passport|C01X00T47]",
+    "send it to [iban|DE89370400440532013000] by May",
+    "the phone costs 300 in 2024",
+    "12 phone lines and 3 fax lines",
+    "his phone broke in 2019 after 14 months",
+    "a call on 2024-03-01 took 45 minutes",
+    "pages 212-555 and 1014-1020",
+    "volume 7 (2020) 115-120",
+    "383181",
+    "2024-03-01 12:30:15",
+    "part 212-555-0178 is sold out",
+    "order 646-555-0111 shipped",
+    "X1234567",
 )
 #: Words that announce a kind of number.
 CUES = {
@@ -123,8 +149,10 @@ _CUE = {word: kind for kind, words in CUES.items() for word in words.split()}
 _TOKEN = re.compile(r"[^\s\[\]|]+")
 _MARK = re.compile(r"\[(\w+)\|([^\]]+)\]")
 _DIGIT_WORD = re.compile(r"(?<!\S)[^\s0-9]*+[0-9]\S*")
-#: Words before a chain that can announce it.
-REACH = 3
+#: Words close to a chain, before or behind it, and further words before it that can say what it is.
+REACH, FURTHER = 3, 7
+#: Tokens decoded at once, counting the padding to the longest chain.
+DECODED = 20_000
 EDGES = "\"'.,;:!?<>{}[]*#$%&"
 
 
@@ -149,13 +177,17 @@ def chains(text: str) -> list[tuple[list[tuple[int, int]], list[list[str]]]]:
             runs.append([(start, end)])
     found = []
     for run in runs:
-        ahead = [w.strip(EDGES).lower() for w in text[max(0, run[0][0] - 60) : run[0][0]].split()[-REACH:]]
-        cue = next((_CUE[w] for w in reversed(ahead) if w in _CUE), "none")
+        start, end = run[0][0], run[-1][1]
+        ahead = [w.strip(EDGES + "()").lower() for w in text[max(0, start - 150) : start].split()[-REACH - FURTHER :]]
+        behind = [w.strip(EDGES + "()").lower() for w in text[end : end + 60].split()[:REACH]]
+        first_cue = lambda near: next((_CUE[w] for w in near if w in _CUE), "none")
+        cue, far, after = first_cue(ahead[: -REACH - 1 : -1]), first_cue(ahead[-REACH - 1 :: -1] if len(ahead) > REACH else []), first_cue(behind)
+        before = ahead[-1] if ahead else ""
         words = [text[s:e] for s, e in run]
         features = []
         for i, word in enumerate(words):
             seen = shape(word)
-            features.append(["bias", f"cue={cue}", f"shape={seen}", f"cue+shape={cue}+{seen}", f"first={i == 0}+{cue}", f"length={min(len(word), 20)}+{cue}"])
+            features.append(["bias", f"cue={cue}", f"shape={seen}", f"cue+shape={cue}+{seen}", f"first={i == 0}+{cue}", f"length={min(len(word), 20)}+{cue}", f"far+shape={far}+{seen}", f"after+shape={after}+{seen}", f"before={before}"])
         found.append((run, features))
     return found
 
@@ -272,13 +304,16 @@ def find_spans(texts: list[str]) -> list[tuple[list[Span], list[Span]]]:
     owners, runs, sequences = [], [], []
     for i, text in enumerate(texts):
         for run, features in chains(text):
-            if any("cue=none" not in f for f in features):  # without a cue nothing is announced
-                owners.append(i)
-                runs.append(run)
-                sequences.append(features)
+            owners.append(i)
+            runs.append(run)
+            sequences.append(features)
     added: list[list[Span]] = [[] for _ in texts]
-    for first in range(0, len(sequences), 2_000):
-        for i, run, labels in zip(owners[first:], runs[first:], trained_model().decode(sequences[first : first + 2_000]), strict=False):
+    order, first = sorted(range(len(sequences)), key=lambda c: -len(sequences[c])), 0
+    while first < len(order):
+        part = order[first : first + max(1, DECODED // len(sequences[order[first]]))]
+        first += len(part)
+        for chain, labels in zip(part, trained_model().decode([sequences[c] for c in part]), strict=True):
+            i, run = owners[chain], runs[chain]
             at = 0
             while at < len(run):
                 end = at
