@@ -10,6 +10,9 @@
 * ``near_dedup``    -- weighted near-duplicate classes
 * ``pii``           -- personal-data spans
 * ``packing``       -- packing of token sequences into windows
+* ``resampling``    -- importance resampling towards a target collection
+* ``prefix_trie``   -- shared openings of conversations
+* ``toxicity``      -- sparse linear toxicity scores
 
 ``queries`` applies each of them to a folder of tables.
 """

@@ -1,7 +1,8 @@
 """Each operator over a folder of tables.
 
-Every function takes a session and a folder with ``documents.parquet``, ``labels.parquet`` and
-``embeddings.parquet``, and returns the operator's result over the whole table.  Tokenizer
+Every function takes a session and a folder with ``documents.parquet``, ``labels.parquet``,
+``benchmark.parquet``, ``conversations.parquet`` and ``embeddings.parquet``, and returns the
+operator's result over the whole table.  Tokenizer
 files come from the folder named by the environment variable ``TOKENIZER_DIR``.
 """
 
@@ -13,7 +14,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnlens.llm import bpe, language, licenses, near_dedup, packing, pii, quality, stream_dedup, topk
+from txnlens.llm import bpe, language, licenses, near_dedup, packing, pii, prefix_trie, quality, resampling, stream_dedup, topk, toxicity
 from txnlens.runtime import new_run_dir, stage
 
 
@@ -75,3 +76,21 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the packed training sequences."""
     return packing.pack_documents(table(spark, data_dir, "documents"), tokenizer_definition("word_bpe_49k.json"))
+
+
+def benchmark_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents most like the benchmark's texts, drawn by importance."""
+    return resampling.resample(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shared openings of all conversations, and what caching them would save."""
+    return prefix_trie.prefix_trie(table(spark, data_dir, "conversations"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of each document; a fifth of them is held out of the training."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = toxicity.train(docs.where(~held_out), table(spark, data_dir, "labels"))
+    return toxicity.score(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
