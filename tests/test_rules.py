@@ -98,6 +98,20 @@ def test_exact_quantiles_match_numpy_over_several_rounds(spark):
     assert np.allclose(got, expected, rtol=1e-12, atol=1e-9)
 
 
+@pytest.mark.parametrize(
+    "odd",
+    [[math.inf], [-math.inf, math.inf, math.inf], [1.7e308, -1.7e308], [5e-324, 1e-300, -1e-310, 1e300], [0.0, -0.0], [math.inf] * 60],
+)
+def test_exact_quantiles_end_on_extreme_values(spark, odd):
+    values = [float(x) for x in range(-20, 20)] + [0.1, 0.2] + odd
+    df = spark.createDataFrame([(v,) for v in values], "amount_inr double")
+    values.sort()
+    got = exact_quantiles(df, "amount_inr", [i / (len(values) - 1) for i in range(len(values))], buckets=16)
+    assert all(math.isclose(g, e, rel_tol=1e-9, abs_tol=1e-9) for g, e in zip(got, values))
+    kept = cleaning.filter_outliers_iqr(df, ["amount_inr"])
+    assert kept.where(F.abs("amount_inr") < 20).count() >= 40
+
+
 def test_exact_quantiles_small_cases(spark):
     df = spark.createDataFrame([(1.0,), (2.0,), (4.0,), (8.0,)], "x double")
     assert exact_quantiles(df, "x", [0.25, 0.5, 0.75]) == [1.75, 3.0, 5.0]

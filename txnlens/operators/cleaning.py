@@ -241,7 +241,7 @@ def iqr_fences(df: DataFrame, column: str, k: float = 1.5) -> tuple[float, float
     q1, q3 = exact_quantiles(df, column, [0.25, 0.75])
     if q1 is None:
         return None
-    spread = q3 - q1
+    spread = q3 - q1 if q1 != q3 else 0.0
     return q1 - k * spread, q3 + k * spread
 
 

@@ -5,11 +5,15 @@ which does not survive a table with billions of distinct amounts.  ``exact_quant
 instead narrows each wanted order statistic with distributed histograms:
 
 1. one aggregate gives ``n``, ``min`` and ``max``;
-2. each round buckets the values inside every open interval into ``buckets`` equal-width
-   bins (a partial aggregate, so only ``buckets`` rows per target leave the executors),
-   then keeps the single bin holding the wanted rank;
+2. each round buckets the values inside every open interval into ``buckets`` bins (a partial
+   aggregate, so only ``buckets`` rows per target leave the executors), then keeps the single
+   bin holding the wanted rank;
 3. a rank is found once all values of its bin are equal.
 
+Bins have equal widths where an interval's ends are close to each other, and equal ratios where
+they are not, so that a few huge or tiny values cost one more round and not hundreds.  Infinite
+values are counted apart; they take part in ranks and never widen an interval.
+
 The driver only ever sees bounded histograms.  Each round is one scan of one column, and a
 round shrinks the candidate set about ``buckets``-fold, so a trillion rows need four or five
 scans.  Values are interpolated linearly at position ``p * (n - 1)``, like NumPy's default.
@@ -33,9 +37,30 @@ def clean_values(df: DataFrame, column: str | Column) -> DataFrame:
     return df.select(v.alias("v")).where(F.col("v").isNotNull() & ~F.isnan(F.col("v")))
 
 
-def _resolve_ranks(values: DataFrame, ranks: Sequence[int], lo: float, hi: float, buckets: int) -> dict[int, float]:
+# No finite double but zero is below exp(-745); with this added, logarithms keep the sign of the value.
+_LOG_SHIFT = 746.0
+
+
+def _is_wide(lo: float, hi: float) -> bool:
+    return lo <= 0 <= hi or max(abs(lo), abs(hi)) > 4 * min(abs(lo), abs(hi))
+
+
+def _scaled(v: Column, lo: float, hi: float) -> Column:
+    """A value that grows with ``v`` and differs clearly at both ends of the interval."""
+    if not _is_wide(lo, hi):
+        return v
+    return F.when(v == 0, F.lit(0.0)).otherwise(F.signum(v) * (F.log(F.abs(v)) + _LOG_SHIFT))
+
+
+def _scaled_end(x: float, lo: float, hi: float) -> float:
+    if not _is_wide(lo, hi):
+        return x
+    return math.copysign(math.log(abs(x)) + _LOG_SHIFT, x) if x else 0.0
+
+
+def _resolve_ranks(values: DataFrame, ranks: Sequence[int], lo: float, hi: float, buckets: int, below: int = 0) -> dict[int, float]:
     # below counts values strictly left of lo's bin
-    state = {k: {"lo": lo, "hi": hi, "below": 0} for k in ranks}
+    state = {k: {"lo": lo, "hi": hi, "below": below} for k in ranks}
     done: dict[int, float] = {}
     v = F.col("v")
     while len(done) < len(state):
@@ -49,7 +74,9 @@ def _resolve_ranks(values: DataFrame, ranks: Sequence[int], lo: float, hi: float
         tagged = []
         for i, (a, b) in enumerate(keys):
             inside = (v >= F.lit(a)) & (v <= F.lit(b))
-            bucket = F.least(F.floor((v - F.lit(a)) / F.lit(b - a) * F.lit(float(buckets))), F.lit(buckets - 1))
+            start, end = _scaled_end(a, a, b), _scaled_end(b, a, b)
+            share = (_scaled(v, a, b) - F.lit(start)) / F.lit(end - start)
+            bucket = F.greatest(F.least(F.floor(share * F.lit(float(buckets))), F.lit(buckets - 1)), F.lit(0))
             tagged.append(F.when(inside, F.struct(F.lit(i).alias("t"), bucket.alias("b"))))
         exploded = values.select(v, F.explode(F.filter(F.array(*tagged), lambda x: x.isNotNull())).alias("x"))
         rows = (
@@ -90,22 +117,28 @@ def exact_quantiles(
     Returns one value per probability, or ``None`` for each when the column has no values.
     """
     values = clean_values(df, column)
-    stats = values.agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")).first()
-    n, lo, hi = stats["n"], stats["lo"], stats["hi"]
+    v = F.col("v")
+    finite = F.when(F.abs(v) < math.inf, v)
+    stats = values.agg(
+        F.count(v).alias("n"), F.count_if(v == -math.inf).alias("low"), F.count(finite).alias("finite"), F.min(finite).alias("lo"), F.max(finite).alias("hi")
+    ).first()
+    n, low, lo, hi = stats["n"], stats["low"], stats["lo"], stats["hi"]
     if not n:
         return [None for _ in probabilities]
     positions = [p * (n - 1) for p in probabilities]
     ranks = sorted({int(math.floor(pos)) for pos in positions} | {int(math.ceil(pos)) for pos in positions})
+    found = {k: -math.inf if k < low else math.inf for k in ranks}
+    inner = [k for k in ranks if low <= k < low + stats["finite"]]
     if lo == hi:
-        found = {k: lo for k in ranks}
+        found.update(dict.fromkeys(inner, lo))
     else:
-        found = _resolve_ranks(values, ranks, lo, hi, buckets)
+        found.update(_resolve_ranks(values, inner, lo, hi, buckets, low))
     out: list[float | None] = []
     for pos in positions:
         k0, k1 = int(math.floor(pos)), int(math.ceil(pos))
         a, b = found[k0], found[k1]
         t = pos - k0
-        out.append(a if k0 == k1 else a + (b - a) * t)
+        out.append(a if a == b else a * (1 - t) + b * t if math.isinf(b - a) else a + (b - a) * t)
     return out
 
 
