@@ -6,6 +6,7 @@ All texts, addresses and numbers are made up for the tests.
 import hashlib
 import os
 import random
+import re
 from collections import Counter
 
 import duckdb
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from txnlens.llm import archives, bpe, language, licenses, near_dedup, packing, pii, quality, queries, stream_dedup, topk
+from txnlens.llm.chunks import WordMemo
 
 DATA = os.environ["TEST_DATA_DIR"] + "/sf0.001"
 ODD = [None, "", "   ", "same text", "same text", "a", "<|endoftext|> x  <|endoftext|>", "don't  I'LL\t z\n\n 　a é 12 3,4.", "ΑΣ İx. ._ é,", "aaaaaaa !!! abab", "long " * 30_000]
@@ -81,6 +83,21 @@ def test_packing_places_every_token_once(odd, empty):
     assert packing.pack_documents(empty, definition).count() == 0
 
 
+def test_ids_of_odd_letters_equal_the_library():
+    """Combining marks, dotted and Greek letters in any order, and a text without spaces."""
+    definition = queries.tokenizer_definition("word_bpe_49k.json")
+    rng, letters = random.Random(3), [*"aİiIΣσς .,éĖ_!xK", "\u0331", "\u0e48", "\u0301", "\u0307", "\u212a", "\u0345"]
+    texts = ["".join(rng.choices(letters, k=12)) for _ in range(20_000)] + ["中文" * 5_000]
+    expected = Tokenizer.from_str(definition).encode_batch(texts, add_special_tokens=False)
+    assert [i.tolist() for i in packing.tokenize(texts, definition)] == [e.ids for e in expected]
+
+
+def test_word_memo_forgets_long_words():
+    memo = WordMemo(lambda words: [len(w).to_bytes(4, "little") for w in words])
+    assert [i.tolist() for i in memo.ids([["a", "b" * 500], ["b" * 500]])] == [[1, 500], [500]]
+    assert list(memo._ids) == ["a"]
+
+
 def test_best_fit_takes_the_tightest_window():
     lengths = sorted((random.Random(1).randint(1, 100) for _ in range(500)), reverse=True)
     windows, _ = packing.best_fit_decreasing(lengths, 100)
@@ -172,6 +189,22 @@ def test_personal_data(odd, empty):
     assert pii.mask("to a@b.co now", [("email", 3, 9)]) == "to <email> now"
 
 
+def test_patterns_equal_plain_regular_expressions():
+    rng = random.Random(5)
+    texts = ["".join(rng.choices(["0", "1", "25", "256", ".", "..", "@", "a", "-", " ", "+", "(", ")", "é", "4111 1111 1111 1111", "a.b@c.de"], k=25)) for _ in range(20_000)]
+    texts.append("0" * 5_000 + "1.1.1.1")
+    digits = lambda text: re.sub("[^0-9]", "", text)
+    checks = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(len(p.lstrip("0")) < 4 and int(p.lstrip("0") or 0) < 256 for p in m.split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda m: 13 <= len(digits(m)) <= 19 and pii.luhn(digits(m))),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 9 <= len(digits(m)) <= 15),
+    }
+    for text in texts:
+        expected = [(kind, *m.span()) for kind, (pattern, right) in checks.items() for m in re.finditer(pattern, text) if right(m[0])]
+        assert pii.pattern_spans(text) == expected
+
+
 def test_numbers_without_a_cue_just_before_them():
     # all numbers are made up for the test
     texts = ["SSN of the applicant is 078-05-1120", "212-555-0178 (phone)", "(212) 555-0143", "We met at noon. (646) 555-0172 is where she lives now.", "in 2019 we sold 1,200 units of part 219-09-9999", "7 " * 30_000]

@@ -2,7 +2,8 @@
 
 Natural text repeats its words, so a task encodes each distinct word once and assembles a
 document's ids from the memo.  The memo lives as long as one Python worker and starts again
-once it is full, so its memory does not follow the size of the input.
+once it is full.  Long words, such as whole sentences of a script without spaces, are encoded
+and not remembered, so the memo's memory follows neither the size nor the language of the input.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ from collections.abc import Callable, Iterable
 import numpy as np
 
 MAX_ENTRIES = 1_000_000
+#: Characters of the longest word that is remembered.
+LONGEST_WORD = 40
 
 
 class WordMemo:
@@ -31,10 +34,13 @@ class WordMemo:
             new = list(words)
         self._ids.update(zip(new, self._encode(new), strict=True))
         known = self._ids.__getitem__
-        return [np.frombuffer(b"".join(map(known, d)), dtype="<u4") for d in documents]
+        found = [np.frombuffer(b"".join(map(known, d)), dtype="<u4") for d in documents]
+        for word in [w for w in new if len(w) > LONGEST_WORD]:
+            del self._ids[word]
+        return found
 
 
-def slices(texts: list[str], max_chars: int = 4_000_000):
+def slices(texts: list[str], max_chars: int = 1_000_000):
     """Ranges of ``texts`` holding about ``max_chars`` characters, so long texts bound no batch."""
     start = size = 0
     for i, text in enumerate(texts):

@@ -288,19 +288,20 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     classes = components(near_leaders, f"{run_dir}/gathered")
 
     rank = F.struct(F.xxhash64("member", "bucket"), "member")
-    drawn = F.row_number().over(Window.partitionBy("bucket").orderBy(rank))
     once = (F.col("class") != F.col("other_class")) & (rank > F.col("other_rank"))  # two delegates meet once
     known = classes.toDF("member", "class")
     grouped = shared.join(known, "member", "left").select("bucket", "member", "bits", F.coalesce("class", "member").alias("class"))
-    grouped = stage(grouped.withColumn("place", drawn), f"{run_dir}/grouped")
-    delegates = grouped.where(F.col("place") <= DELEGATES)
-    delegates = delegates.select("bucket", rank.alias("other_rank"), F.col("member").alias("other"), F.col("class").alias("other_class"), F.col("bits").alias("other_bits"))
+    grouped = stage(grouped, f"{run_dir}/grouped")
+    # Filtered by place directly, so each task passes on its own lowest ranks only, also of a large bucket.
+    drawn = grouped.withColumn("place", F.row_number().over(Window.partitionBy("bucket").orderBy(rank))).where(F.col("place") <= DELEGATES)
+    drawn = stage(drawn.drop("place"), f"{run_dir}/delegates")
+    delegates = drawn.select("bucket", rank.alias("other_rank"), F.col("member").alias("other"), F.col("class").alias("other_class"), F.col("bits").alias("other_bits"))
     new = stage(_candidates(grouped, delegates, once, similarity).join(pairs, ["a", "b"], "left_anti"), f"{run_dir}/delegate_pairs")
     near = stage(_verify(new, compared, similarity), f"{run_dir}/near_delegates")
     classes = components(known.toDF("a", "b").unionByName(near), f"{run_dir}/met")
 
     known = classes.toDF("member", "class")
-    rest = grouped.where(F.col("place") > DELEGATES).select("member").distinct().join(known, "member", "left")
+    rest = grouped.join(drawn, ["bucket", "member"], "left_anti").select("member").distinct().join(known, "member", "left")
     rest = rest.join(compared.withColumnRenamed("doc_id", "member"), "member").select("member", F.coalesce("class", "member").alias("class"), "text")
     rare = stage(_rare_pairs(rest, similarity, f"{run_dir}/rare"), f"{run_dir}/rare_pairs")
     near = stage(_verify(rare, compared, similarity), f"{run_dir}/near_rare")

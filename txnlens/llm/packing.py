@@ -109,11 +109,13 @@ def _word_ids(definition: str) -> WordMemo:
 def _words(text: str) -> list[str]:
     """Stretches of ``text`` that the tokenizer encodes independently.
 
-    It lowers letters one by one, which only differs from ``lower`` at the end of Greek words,
-    and parts a sign from letters and digits, but not from other signs.
+    It lowers letters one by one after composing them, which differs from ``lower`` at the end of
+    Greek words and for a dotted capital I.  It parts a sign from letters and digits, but not from
+    other signs.
     """
-    text = text if "Σ" in text else text.lower()
-    if "_" not in text and not SIGNS.search(text):
+    dotted = "İ" in text or "\u0307" in text
+    text = text if dotted or "Σ" in text else text.lower()
+    if "_" not in text and not dotted and not SIGNS.search(text):
         text = text.replace(".", " .").replace(",", " ,")
     return text.replace("\n", " ").split(" ")
 

@@ -7,7 +7,8 @@ ahead and behind, so a telling shape needs no cue; it is trained on ``EXAMPLES``
 at once.  Only tokens with a digit can be part of such a span, so the text falls into short
 independent chains around them, and text without digits needs no decoding.
 
-Spans are in code points, end exclusive.  Null counts as empty and has no spans.
+Spans are in code points, end exclusive.  Null counts as empty and has no spans.  Texts are read
+whole at any length, about a million characters at a time.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from txnlens.llm.chunks import slices
+
 KINDS = ("email", "ip", "card", "phone")
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -62,7 +65,7 @@ def _digits(text: str) -> str:
 def pattern_spans(text: str) -> list[Span]:
     """Pattern matches by kind, then position; matches that fail their check are dropped."""
     found = _emails(text)
-    found += [("ip", *m.span()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split("."))]
+    found += [("ip", *m.span()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) <= 3 and int(p[-3:]) <= 255 for p in m[0].split("."))]
     found += [("card", *m.span()) for m in _CARD.finditer(text) if 13 <= len(d := _digits(m[0])) <= 19 and luhn(d)]
     if "+" in text:
         found += [("phone", *m.span()) for m in _PHONE.finditer(text) if 9 <= len(_digits(m[0])) <= 15]
@@ -343,10 +346,13 @@ def detect(docs: DataFrame) -> DataFrame:
 
     def run(batches):
         for batch in batches:
-            found = find_spans([t or "" for t in batch.column(1).to_pylist()])
-            counts = [pa.array([sum(s[0] == k for s in base) for base, _ in found], pa.int64()) for k in KINDS]
-            digests = pa.array([hashlib.sha256(_listed(base).encode()).hexdigest() for base, _ in found], pa.string())
-            yield pa.RecordBatch.from_arrays([batch.column(0), *counts, digests, pa.array([_listed(b + a) for b, a in found], pa.string())], names=names)
+            texts = [t or "" for t in batch.column(1).to_pylist()]
+            for start, end in slices(texts):
+                found = find_spans(texts[start:end])
+                counts = [pa.array([sum(s[0] == k for s in base) for base, _ in found], pa.int64()) for k in KINDS]
+                digests = pa.array([hashlib.sha256(_listed(base).encode()).hexdigest() for base, _ in found], pa.string())
+                listed = pa.array([_listed(b + a) for b, a in found], pa.string())
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(start, end - start), *counts, digests, listed], names=names)
 
     return rows.mapInArrow(run, f"doc_id {id_type}, n_email bigint, n_ip bigint, n_card bigint, n_phone bigint, base_sha256 string, spans string")
 
@@ -368,8 +374,10 @@ def redact(docs: DataFrame) -> DataFrame:
     def run(batches):
         for batch in batches:
             texts = batch.column(place).to_pylist()
-            found = find_spans([t or "" for t in texts])
-            masked = pa.array([t if t is None else mask(t, base + added) for t, (base, added) in zip(texts, found, strict=True)], pa.string())
-            yield pa.RecordBatch.from_arrays([masked if i == place else c for i, c in enumerate(batch.columns)], names=batch.schema.names)
+            for start, end in slices([t or "" for t in texts]):
+                part, rows = texts[start:end], batch.slice(start, end - start)
+                found = find_spans([t or "" for t in part])
+                masked = pa.array([t if t is None else mask(t, base + added) for t, (base, added) in zip(part, found, strict=True)], pa.string())
+                yield pa.RecordBatch.from_arrays([masked if i == place else c for i, c in enumerate(rows.columns)], names=batch.schema.names)
 
     return docs.mapInArrow(run, docs.schema)

@@ -22,6 +22,8 @@ from pyspark.sql import types as T
 from txnlens.runtime import new_run_dir, stage
 
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: Memory that the state stores of one executor share.
+STATE_MB = 200
 
 
 def text_digest(text: Column) -> Column:
@@ -38,6 +40,9 @@ def update_registry(spark: SparkSession, schema: T.StructType, state_dir: str) -
     session = spark.newSession()  # the state store setting stays out of the caller's session
     session.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
     session.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")  # no disk set aside for small states
+    session.conf.set("spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage", "true")  # one bound for all stores of an executor
+    session.conf.set("spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB", str(STATE_MB))
+    session.conf.set("spark.sql.streaming.stateStore.maintenanceInterval", "10s")  # stores of an ended run close soon
     groups = (
         session.readStream.schema(schema)
         .parquet(f"{state_dir}/arrivals")
