@@ -29,6 +29,8 @@ TRAINING_ROWS = 20_000
 TRAINING_FEATURES = 40_000_000
 #: A feature of fewer training documents says more about them than about toxicity.
 LEAST_DOCUMENTS = 3
+#: Slots, a power of two, in which features are counted roughly before they are counted exactly.
+SLOTS = 1 << 25
 
 LEARNING_RATE = 1.0
 SMOOTHING = 1.0
@@ -80,11 +82,28 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(np.concatenate(found) + self.base, -30, 30)))
 
 
+def _maybe_common(documents: list[np.ndarray]) -> list[np.ndarray]:
+    """Each document's features that can be in ``LEAST_DOCUMENTS`` of them.
+
+    Row n of a table of fixed size marks the slots met by more than n documents.  Features that share
+    a slot may pass together; the many that only one document has mostly stay behind here.
+    """
+    met, last = np.zeros((LEAST_DOCUMENTS, SLOTS), bool), SLOTS - 1
+    for features in documents:
+        slots = features & last
+        for n in range(LEAST_DOCUMENTS - 1, 0, -1):
+            met[n, slots] |= met[n - 1, slots]
+        met[0, slots] = True
+    return [features[met[-1, features & last]] for features in documents]
+
+
 def fit(documents: list[np.ndarray], labels: list[int]) -> ToxicityModel:
     """A model from the distinct features of each document and its label, 1 or 0."""
-    features, place, documents_with = np.unique(np.concatenate([np.zeros(0, np.int64), *documents]), return_inverse=True, return_counts=True)
-    common = documents_with >= LEAST_DOCUMENTS
-    rows = [p[common[p]] for p in np.split(place, np.cumsum([len(d) for d in documents])[:-1])]
+    documents = _maybe_common(documents)
+    features, documents_with = np.unique(np.concatenate(documents), return_counts=True)
+    features = features[documents_with >= LEAST_DOCUMENTS].astype(np.int64)
+    closed = np.append(features, -1)
+    rows = [(at := np.searchsorted(features, d))[closed[at] == d].astype(np.int32) for d in documents]
     # The last feature is in every document and free of the penalty: the base log-odds.
     base = len(features)
     rows = [np.append(r, base) for r in rows]
@@ -114,7 +133,7 @@ def _document_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
             text, features = _distinct(*_features(words))
             offsets = np.searchsorted(text, np.arange(words.texts + 1)).astype(np.int32)
             rows = batch.slice(start, words.texts)
-            yield pa.RecordBatch.from_arrays([rows.column(0), rows.column(1), pa.ListArray.from_arrays(offsets, features)], names=["doc_id", "label", "features"])
+            yield pa.RecordBatch.from_arrays([rows.column(0), rows.column(1), pa.ListArray.from_arrays(offsets, features.astype(np.uint32).view(np.int32))], names=["doc_id", "label", "features"])
             start += words.texts
 
 
@@ -124,7 +143,7 @@ def _fit_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for label, features in zip(batch.column(1).to_pylist(), batch.column(2), strict=True):
             left -= len(features)
             if left >= 0:
-                documents.append(features.values.to_numpy())
+                documents.append(features.values.to_numpy().astype(np.uint32))  # a copy, so that the batch can go
                 labels.append(label)
     if documents:
         model = fit(documents, labels)
@@ -141,7 +160,7 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel | None:
     mixed = [F.xxhash64("doc_id"), F.col("doc_id")]
     sample = docs.select("doc_id").join(marked, "doc_id").orderBy(*mixed).limit(TRAINING_ROWS)
     texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("doc_id", "label", "text")
-    features = stage(texts.mapInArrow(_document_features, "doc_id bigint, label int, features array<bigint>"), f"{new_run_dir(docs.sparkSession, 'toxicity')}/features")
+    features = stage(texts.mapInArrow(_document_features, "doc_id bigint, label int, features array<int>"), f"{new_run_dir(docs.sparkSession, 'toxicity')}/features")
     learnt = features.repartition(1).sortWithinPartitions(*mixed).mapInArrow(_fit_rows, "feature bigint, weight double").collect()
     if not learnt:
         return None
