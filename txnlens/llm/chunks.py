@@ -40,12 +40,13 @@ class WordMemo:
         return found
 
 
-def slices(texts: list[str], max_chars: int = 1_000_000):
-    """Ranges of ``texts`` holding about ``max_chars`` characters, so long texts bound no batch."""
+def slices(texts: list[str], max_chars: int = 1_000_000, max_texts: int = 2_000):
+    """Ranges of ``texts`` of about ``max_chars`` characters and ``max_texts`` texts at most, so that
+    neither long texts nor many short ones are worked on at once."""
     start = size = 0
     for i, text in enumerate(texts):
         size += len(text)
-        if size >= max_chars:
+        if size >= max_chars or i + 1 - start == max_texts:
             yield start, i + 1
             start, size = i + 1, 0
     if start < len(texts):
