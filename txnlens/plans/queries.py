@@ -9,13 +9,18 @@ Jobs that write files do so in a fresh folder under the session's checkpoint roo
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from txnlens.operators import cleaning, features, quality, reports, views
+from txnlens.operators import cleaning, features, fraud_model, history, quality, reports, risk_patterns, views
 from txnlens.operators.quantiles import approx_quantile_column
-from txnlens.plans import jobs
+from txnlens.plans import jobs, landed
+from txnlens.plans.suite_sql import report_suite_statement
 from txnlens.runtime import new_run_dir, stage
+from txnlens.sinks import shared_catalog
 from txnlens.sources.files import read_table
 from txnlens.sources.json_bodies import read_json_files
 from txnlens.sources.landing_csv import bulk_load_landed_csv, read_landed_csv
@@ -246,6 +251,28 @@ def status_update_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.status_update_upsert_job(spark, ledger, updates, new_run_dir(spark, "status_update_upsert"))
 
 
+def transaction_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which status each stored transaction had from when to when."""
+    return history.status_history(_ledger(spark, data_dir), read_table(spark, data_dir, "status_updates"))
+
+
+def shared_dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard views over the stored table, saved for all sessions, as another session reads them."""
+    out = new_run_dir(spark, "shared_dashboards")
+    shared_catalog.refresh_shared_dashboards(_ledger(spark, data_dir), out)
+    return shared_catalog.read_shared_dashboards(spark, out)
+
+
+def fraud_risk_patterns(spark: SparkSession, data_dir: str, min_share: float = 0.001, min_lift: float = 2.0) -> DataFrame:
+    """Combinations of up to three attributes in which fraud is markedly more frequent than overall."""
+    return risk_patterns.fraud_risk_patterns(_ledger(spark, data_dir), min_share, min_lift)
+
+
+def fraud_score_model(spark: SparkSession, data_dir: str, cutoff: dt.datetime = dt.datetime(2024, 10, 1)) -> DataFrame:
+    """The chance of fraud of each payment from ``cutoff`` on, learnt from the payments before."""
+    return fraud_model.fraud_scores(_ledger(spark, data_dir), cutoff, new_run_dir(spark, "fraud_model"))
+
+
 # ------------------------------------------------------------------ landed files and bodies
 
 
@@ -304,6 +331,17 @@ def etl_stage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.etl_full_run(spark, _landing(spark, data_dir), new_run_dir(spark, "etl")).audit
 
 
+def multi_source_consolidate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions from CSV files and API responses in one clean table with one row for each id."""
+    responses = read_table(spark, data_dir, "api_responses")
+    return landed.multi_source_consolidate(spark, _landing(spark, data_dir), responses, new_run_dir(spark, "consolidate")).table
+
+
+def landed_record_trace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each landed CSV record reaches the cleaned table and, if not, why."""
+    return landed.landed_record_trace(_landing(spark, data_dir), new_run_dir(spark, "record_trace"))
+
+
 def incremental_clean_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned table after appending the landed files not processed before (a second run adds nothing)."""
     out = new_run_dir(spark, "incremental")
@@ -358,6 +396,13 @@ def report_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.report_suite_long(_ledger(spark, data_dir))
 
 
+def report_suite_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report suite computed by its one SQL statement."""
+    name = f"ledger_{uuid.uuid4().hex}"
+    _ledger(spark, data_dir).createOrReplaceTempView(name)
+    return spark.sql(report_suite_statement(name))
+
+
 view_peak_hours = _view("peak_hours")
 view_day_of_week_trends = _view("day_of_week_trends")
 view_sender_vs_receiver = _view("sender_vs_receiver")

@@ -7,6 +7,10 @@ and serve as its test oracle: the same question answered by a second engine.
 
 from __future__ import annotations
 
+from itertools import combinations
+
+from txnlens.plans.suite_sql import report_suite_statement
+
 
 def _r2(x: str) -> str:
     """Round a double to two places, ties to even."""
@@ -349,6 +353,33 @@ STATUS_MERGED = (
     "ELSE l.transaction_status END AS transaction_status, CASE WHEN w.t IS NOT NULL AND (l.updated_at IS NULL "
     "OR l.updated_at < w.t) THEN w.t ELSE l.updated_at END AS updated_at) FROM ledger l LEFT JOIN w USING (transaction_id)"
 )
+_BY_TIME = "(PARTITION BY transaction_id ORDER BY t)"
+STATUS_HISTORY = (
+    "WITH e AS (SELECT transaction_id, updated_at AS t, 1 AS stored, 0 AS update_id, transaction_status AS s FROM ledger "
+    "WHERE transaction_id IS NOT NULL UNION ALL SELECT transaction_id, updated_at, 0, update_id, new_status "
+    "FROM status_updates WHERE transaction_id IN (SELECT transaction_id FROM ledger)), "
+    "f AS (SELECT DISTINCT ON (transaction_id, t) transaction_id, t, s FROM e "
+    "ORDER BY transaction_id, t, stored DESC, update_id DESC, s DESC NULLS LAST), "
+    f"g AS (SELECT *, lag(t) OVER {_BY_TIME} IS NULL OR s IS DISTINCT FROM lag(s) OVER {_BY_TIME} AS starts FROM f) "
+    f"SELECT transaction_id, s AS status, t AS valid_from, lead(t) OVER {_BY_TIME} AS valid_to, "
+    f"lead(t) OVER {_BY_TIME} IS NULL AS is_current FROM g WHERE starts"
+)
+_PATTERN_KEYS = (
+    "transaction_type", "merchant_category", "sender_age_group", "receiver_age_group", "sender_state", "sender_bank",
+    "receiver_bank", "device_type", "network_type", "hour_of_day", "amount_category",
+)
+_PATTERN_SETS = ", ".join(f"({', '.join(s)})" for n in (1, 2, 3) for s in combinations(_PATTERN_KEYS, n))
+RISK_PATTERNS = (
+    "WITH t AS (SELECT *, CASE WHEN amount_inr <= 0 THEN NULL WHEN amount_inr <= 100 THEN 'Small' WHEN amount_inr <= 1000 "
+    "THEN 'Medium' WHEN amount_inr <= 10000 THEN 'Large' WHEN amount_inr > 10000 THEN 'Very Large' END AS amount_category "
+    "FROM ledger), o AS (SELECT count(*) AS rows, count_if(fraud_flag) AS frauds FROM ledger), "
+    f"g AS (SELECT {', '.join(_PATTERN_KEYS)}, count(*) AS n, count_if(fraud_flag)::BIGINT AS f, "
+    + " + ".join(f"(grouping({k}) = 0 AND {k} IS NULL)::INTEGER" for k in _PATTERN_KEYS)
+    + f" AS missing FROM t GROUP BY GROUPING SETS ({_PATTERN_SETS})) "
+    f"SELECT {', '.join(_PATTERN_KEYS)}, n AS transaction_count, f AS fraud_count, f / n * 100 AS fraud_rate, "
+    "(f / n * 100) / (frauds / rows * 100) AS lift FROM g, o "
+    "WHERE missing = 0 AND f > 0 AND n * 1000 >= rows AND f::HUGEINT * rows >= 2 * frauds::HUGEINT * n"
+)
 PROFILE_THEN_CLEANUP = (
     "SELECT * REPLACE (coalesce(amount_inr, 0)::DECIMAL(10,2) AS amount_inr) FROM ledger "
     "WHERE transaction_id IS NOT NULL AND timestamp IS NOT NULL AND transaction_id NOT IN "
@@ -420,4 +451,8 @@ REFERENCE_SQL: dict[str, str] = {
     "status_update_upsert": STATUS_MERGED,
     "status_update_stream_merge": STATUS_MERGED,
     "sql_profile_and_cleanup": PROFILE_THEN_CLEANUP,
+    "transaction_status_history": STATUS_HISTORY,
+    "fraud_risk_patterns": RISK_PATTERNS,
+    "report_suite": report_suite_statement(),
+    "report_suite_sql": report_suite_statement(),
 }

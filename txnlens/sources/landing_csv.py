@@ -46,8 +46,8 @@ def _value(raw: Column, null_tokens: tuple[str, ...]) -> Column:
     return F.when(quoted, unquote_csv_field(raw)).when(raw.isin(*null_tokens), F.lit(None).cast("string")).otherwise(raw)
 
 
-def read_landed_csv(lines: DataFrame, columns: tuple[str, ...] = INPUT_COLUMNS) -> tuple[DataFrame, DataFrame]:
-    """Records of headed CSV files, fields matched to ``columns`` by header name.
+def parse_landed_csv(lines: DataFrame, columns: tuple[str, ...] = INPUT_COLUMNS) -> DataFrame:
+    """Every record below a header: file_name, line_no, why it is rejected (or null), and ``columns``.
 
     Unquoted ``''``, ``NA``, ``N/A``, ``NULL``, ``null``, ``NaN`` and ``None`` are null.
     ``amount_inr`` is read as double, ``fraud_flag`` as boolean (``true``/``false`` in any
@@ -75,12 +75,17 @@ def read_landed_csv(lines: DataFrame, columns: tuple[str, ...] = INPUT_COLUMNS)
         .when(text["amount_inr"].isNotNull() & amount.isNull(), F.lit("bad_amount"))
         .when(text["fraud_flag"].isNotNull() & flag.isNull(), F.lit("bad_flag"))
     )
-    parsed = body.select(
+    return body.select(
         "file_name",
         "line_no",
         reason.alias("_reason"),
         *[(amount if c == "amount_inr" else flag if c == "fraud_flag" else text[c]).alias(c) for c in columns],
     )
+
+
+def read_landed_csv(lines: DataFrame, columns: tuple[str, ...] = INPUT_COLUMNS) -> tuple[DataFrame, DataFrame]:
+    """Rows and rejects of headed CSV files, fields matched to ``columns`` by header name."""
+    parsed = parse_landed_csv(lines, columns)
     rows = parsed.where(F.col("_reason").isNull()).select(*columns)
     rejects = parsed.where(F.col("_reason").isNotNull()).select("file_name", "line_no", F.col("_reason").alias("reason"))
     return rows, rejects
