@@ -47,13 +47,21 @@ def test_timestamp_with_trailing_newline_is_null(spark):
     assert [r[0] is None for r in df.select(parse_timestamp_text(F.col("t"))).collect()] == [True, False]
 
 
-@pytest.mark.parametrize("body", ['[{"transaction_id": "a"}] junk', '{"transaction_id": "a"} junk', "[{'transaction_id': 'a'}]", '[{"transaction_id"', "7", "null"])
+@pytest.mark.parametrize("body", ['[{"transaction_id": "a"}] junk', '{"transaction_id": "a"} junk', "[{'transaction_id': 'a'}]", '[{"transaction_id": "a"}] junk]', '[{"transaction_id": "a"}] [1]', '{"transaction_id": "a"} x}', '{"transaction_id": "a"}{"transaction_id": "b"}', '{"transaction_id": "a"}, "b": {}', "[1]] [[2]", "", '[{"transaction_id"', "7", "null"])
 def test_invalid_json_is_rejected(spark, body):
     df = spark.createDataFrame([(1, 200, body)], "response_id bigint, http_status int, body string")
     rows, rejects = read_json_files(df)
     assert rows.count() == 0 and rejects.count() == 1
 
 
+def test_text_elements_give_nulls(spark):
+    body = '["{\\"transaction_id\\": \\"q\\"}", {"transaction_id": "a", "amount_inr": 12.50, "fraud_flag": true}, [1], null]\n'
+    df = spark.createDataFrame([(1, 200, body)], "response_id bigint, http_status int, body string")
+    for rows, rejects in (read_json_files(df), read_api_responses(df)):
+        got = [tuple(r[c] for c in ("transaction_id", "amount_inr", "fraud_flag")) for r in rows.collect()]
+        assert got == [(None, None, None), ("a", 12.5, True), (None, None, None), (None, None, None)] and rejects.count() == 0
+
+
 def test_text_in_place_of_a_data_array_is_rejected(spark):
     df = spark.createDataFrame([(1, 200, '{"data": "[1,2]"}'), (2, 200, '{"data": [{"transaction_id": "a"}]}')], "response_id bigint, http_status int, body string")
     rows, rejects = read_api_responses(df)
@@ -138,3 +146,28 @@ def test_cleaning_logs_removed_copies_and_nulls(spark, caplog):
     assert f"dedup_exact removed {raw.count() - kept} exact copies" in caplog.messages
     missing = raw.distinct().where("transaction_id is null").count()
     assert any(m.startswith(f"nulls in transaction_id: {missing} ") for m in caplog.messages)
+
+
+def test_empty_extract_leaves_only_the_audit(spark, tmp_path):
+    header_only = spark.read.parquet(f"{DATA}/csv_landing.parquet").where("line_no = 1")
+    run = jobs.etl_full_run(spark, header_only, str(tmp_path))
+    assert run.table is None and os.listdir(tmp_path) == ["audit"]
+    assert [(r["step"], r["status"]) for r in run.audit.collect()] == [("extraction", "FAILED")]
+
+
+def test_infinite_and_huge_amounts_end_up_outside_the_fences(spark, tmp_path):
+    amounts = ["Infinity", "-Infinity", "1e999", "1.7e308", "-1.7e308", "1e-300", *map(str, range(1, 40))]
+    lines = landing(spark, [record(transaction_id=f"T{i}", timestamp="2024-01-01", amount_inr=a) for i, a in enumerate(amounts)])
+    kept = jobs.csv_clean_enrich_export(spark, lines, str(tmp_path))
+    assert sorted(r["amount_inr"] for r in kept.collect()) == [1e-300, *map(float, range(1, 40))]
+
+
+def test_jobs_over_landed_files_return_what_they_write(spark, tmp_path):
+    lines = spark.read.parquet(f"{DATA}/csv_landing.parquet")
+    exported = jobs.csv_clean_enrich_export(spark, lines, str(tmp_path / "export"))
+    manifest = jobs.csv_analyze_export_reports(spark, lines, str(tmp_path / "analyze")).collect()
+    assert {(r["report"], r["format"]) for r in manifest} == {(n, f) for n in reports.REPORT_NAMES for f in ("csv", "json")}
+    total = {r["measure"]: r["value"] for r in reports.report_suite_long(exported).where("report = 'fraud_summary'").collect()}
+    assert total["total_transactions"] == exported.count()
+    again = jobs.transform_then_analyze(spark, lines, str(tmp_path / "again")).where("measure = 'total_transactions' AND report = 'fraud_summary'").first()
+    assert 0 < again["value"] <= exported.count()

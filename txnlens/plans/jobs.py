@@ -195,11 +195,11 @@ def etl_full_run(
     audit = StageAudit(spark, audit_path or f"{out_dir}/audit")
     step = "extraction"
     try:
+        if read_landed_csv(lines)[0].isEmpty():  # before anything is written
+            audit.log("extraction", 0, "FAILED")
+            raise PipelineFailed("no rows extracted")
         raw = _stage(read_landing(lines, f"{out_dir}/quarantine"), f"{out_dir}/extracted")
         check = quality.validate_extract(raw).first()
-        if not check["passed"]:
-            audit.log("extraction", check["row_count"], "FAILED")
-            raise PipelineFailed("no rows extracted")
         audit.log("extraction", check["row_count"])
 
         step = "transformation"

@@ -1,10 +1,8 @@
 """Turn landed JSON bodies (API responses or JSON files) into transaction rows.
 
-The shape of each body is detected with Spark's JSON functions -- ``json_array_length`` for a
-valid top-level array, ``json_object_keys`` for a valid object -- so invalid or truncated
-text is caught without Python.  Arrays are parsed into their elements as raw JSON text and
-exploded, then each element is parsed into the 14 transaction fields.  Every body is handled
-on its own, so the work spreads over all tasks.
+Each body is parsed once into a variant, so invalid, truncated or trailing text is caught without
+Python.  Arrays are exploded into their elements, and the 14 transaction fields are read from each.
+Every body is handled on its own, so the work spreads over all tasks.
 """
 
 from __future__ import annotations
@@ -15,14 +13,12 @@ from pyspark.sql import functions as F
 from txnlens.functions.parsing import parse_amount_text
 from txnlens.schema import INPUT_COLUMNS
 
-_RECORD_AS_TEXT = ", ".join(f"`{c}` string" for c in INPUT_COLUMNS)
-
 
 def _record_columns(element: Column) -> list[Column]:
-    rec = F.from_json(element, _RECORD_AS_TEXT)
+    """The fields of one parsed element; all are null unless it is an object."""
     out = []
     for c in INPUT_COLUMNS:
-        v = rec[c]
+        v = F.try_variant_get(element, f"$.{c}", "string")
         if c == "amount_inr":
             v = parse_amount_text(v)
         elif c == "fraud_flag":
@@ -48,15 +44,15 @@ def parse_json_bodies(
     bodies of that HTTP status are parsed; others are rejected.
     """
     body = F.col("body")
-    # The JSON functions below forgive single quotes and trailing text; a strict parse and the last sign do not.
-    parsed = F.try_parse_json(body)
-    kind = F.schema_of_variant(parsed)
-    is_array = F.coalesce(kind.startswith("ARRAY") & body.rlike(r"\]\s*\z"), F.lit(False))
-    is_object = F.coalesce(kind.startswith("OBJECT") & body.rlike(r"\}\s*\z"), F.lit(False))
-    keys = F.json_object_keys(body)
-    data = F.get_json_object(body, "$.data")
-    has_data = is_object & F.array_contains(keys, "data") if unwrap_data else F.lit(False)
-    data_is_array = F.coalesce(F.schema_of_variant(F.try_variant_get(parsed, "$.data", "variant")).startswith("ARRAY"), F.lit(False))
+    # The parser stops after the first value.  Within a larger object, text behind that value is an error,
+    # or shows as a missing or additional key.
+    enclosed = F.concat(F.lit('{"body":'), body, F.lit(',"end of body":0}'))
+    content = F.when(F.size(F.json_object_keys(enclosed)) == 2, F.try_variant_get(F.try_parse_json(enclosed), "$.body", "variant"))
+    kind = F.schema_of_variant(content)
+    is_array = F.coalesce(kind.startswith("ARRAY"), F.lit(False))
+    is_object = F.coalesce(kind.startswith("OBJECT"), F.lit(False))
+    has_data = is_object & F.array_contains(F.json_object_keys(body), "data") if unwrap_data else F.lit(False)
+    data_is_array = F.coalesce(F.schema_of_variant(F.try_variant_get(content, "$.data", "variant")).startswith("ARRAY"), F.lit(False))
     status_ok = F.col("http_status") == require_status if require_status is not None else F.lit(True)
     reason = (
         F.when(~status_ok, F.concat(F.lit("http_status_"), F.col("http_status").cast("string")))
@@ -66,9 +62,9 @@ def parse_json_bodies(
         .otherwise(F.lit("not_array_or_object"))
     )
     elements = (
-        F.when(is_array, F.from_json(body, "array<string>"))
-        .when(has_data, F.from_json(data, "array<string>"))
-        .otherwise(F.array(body))
+        F.when(is_array, F.try_variant_get(content, "$", "array<variant>"))
+        .when(has_data, F.try_variant_get(content, "$.data", "array<variant>"))
+        .otherwise(F.array(content))
     )
     classified = responses.select(F.col(id_column), reason.alias("reason"), elements.alias("_elements"))
     accepted = classified.where(F.col("reason").isNull())
