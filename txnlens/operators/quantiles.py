@@ -30,11 +30,11 @@ from pyspark.sql import functions as F
 DEFAULT_BUCKETS = 4096
 
 
-def clean_values(df: DataFrame, column: str | Column) -> DataFrame:
-    """One double column ``v`` without nulls or NaN."""
+def clean_values(df: DataFrame, column: str | Column, weight: str | None = None) -> DataFrame:
+    """A double column ``v`` without nulls or NaN, and how often each value counts, ``w``."""
     c = F.col(column) if isinstance(column, str) else column
     v = c.cast("double")
-    return df.select(v.alias("v")).where(F.col("v").isNotNull() & ~F.isnan(F.col("v")))
+    return df.select(v.alias("v"), (F.col(weight) if weight else F.lit(1)).alias("w")).where(F.col("v").isNotNull() & ~F.isnan(F.col("v")))
 
 
 # No finite double but zero is below exp(-745); with this added, logarithms keep the sign of the value.
@@ -78,10 +78,10 @@ def _resolve_ranks(values: DataFrame, ranks: Sequence[int], lo: float, hi: float
             share = (_scaled(v, a, b) - F.lit(start)) / F.lit(end - start)
             bucket = F.greatest(F.least(F.floor(share * F.lit(float(buckets))), F.lit(buckets - 1)), F.lit(0))
             tagged.append(F.when(inside, F.struct(F.lit(i).alias("t"), bucket.alias("b"))))
-        exploded = values.select(v, F.explode(F.filter(F.array(*tagged), lambda x: x.isNotNull())).alias("x"))
+        exploded = values.select(v, "w", F.explode(F.filter(F.array(*tagged), lambda x: x.isNotNull())).alias("x"))
         rows = (
             exploded.groupBy(F.col("x.t").alias("t"), F.col("x.b").alias("b"))
-            .agg(F.count(F.lit(1)).alias("n"), F.min(v).alias("mn"), F.max(v).alias("mx"))
+            .agg(F.sum("w").alias("n"), F.min(v).alias("mn"), F.max(v).alias("mx"))
             .collect()
         )
         by_target: dict[int, list] = {}
@@ -111,16 +111,22 @@ def exact_quantiles(
     probabilities: Sequence[float],
     *,
     buckets: int = DEFAULT_BUCKETS,
+    weight: str | None = None,
 ) -> list[float | None]:
     """Exact quantiles of a numeric column (nulls and NaN ignored), linearly interpolated.
 
-    Returns one value per probability, or ``None`` for each when the column has no values.
+    Returns one value per probability, or ``None`` for each when the column has no values.  With a
+    whole-number column ``weight`` each row counts so many times.
     """
-    values = clean_values(df, column)
+    values = clean_values(df, column, weight)
     v = F.col("v")
     finite = F.when(F.abs(v) < math.inf, v)
     stats = values.agg(
-        F.count(v).alias("n"), F.count_if(v == -math.inf).alias("low"), F.count(finite).alias("finite"), F.min(finite).alias("lo"), F.max(finite).alias("hi")
+        F.sum("w").alias("n"),
+        F.coalesce(F.sum(F.when(v == -math.inf, F.col("w"))), F.lit(0)).alias("low"),
+        F.coalesce(F.sum(F.when(finite.isNotNull(), F.col("w"))), F.lit(0)).alias("finite"),
+        F.min(finite).alias("lo"),
+        F.max(finite).alias("hi"),
     ).first()
     n, low, lo, hi = stats["n"], stats["low"], stats["lo"], stats["hi"]
     if not n:

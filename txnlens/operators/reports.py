@@ -52,6 +52,10 @@ _BASE: dict[str, tuple[Callable[[], Column], tuple[str, ...]]] = {
 }
 
 
+#: Names of the aggregates that all measures come from; each is a count or a sum, so parts add up.
+BASE_AGGREGATES = tuple(_BASE)
+
+
 def _amount_total() -> Column:
     return F.coalesce(F.col("_amt_sum").cast("double"), F.lit(0.0))
 
@@ -365,6 +369,11 @@ def report_suite_long(df: DataFrame) -> DataFrame:
     too, and the amount distribution the passes of its exact quartiles.
     """
     agg, ids = report_suite_aggregate(df, [n for n in REPORT_NAMES if n != "fraud_summary"])
+    return long_form(agg, ids, fraud_summary(df) if FLAG in df.columns else None, amount_distribution(df) if AMOUNT in df.columns else None)
+
+
+def long_form(agg: DataFrame, ids: dict[str, int], summary: DataFrame | None, distribution: DataFrame | None) -> DataFrame:
+    """The grouped reports of a suite aggregate and the two without keys, in one long table."""
     dtypes = dict(agg.dtypes)
     pieces = []
     for name, g in ids.items():
@@ -386,16 +395,16 @@ def report_suite_long(df: DataFrame) -> DataFrame:
     empty = F.array().cast(_LONG_ROW_ARRAY)
     rows = F.flatten(F.array(*[F.coalesce(p, empty) for p in pieces]))
     long = agg.select(F.inline(rows))
-    if FLAG in df.columns:
-        summary = fraud_summary(df).select(
+    if summary is not None:
+        summary = summary.select(
             F.lit("fraud_summary").alias("report"),
             F.lit(None).cast("string").alias("group_key"),
             F.col("metric").alias("measure"),
             "value",
         )
         long = long.unionByName(summary)
-    if AMOUNT in df.columns:
-        dist = amount_distribution(df).select(
+    if distribution is not None:
+        dist = distribution.select(
             F.lit("amount_distribution").alias("report"),
             F.lit(None).cast("string").alias("group_key"),
             F.col("statistic").alias("measure"),

@@ -15,12 +15,14 @@ import uuid
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from txnlens.operators import cleaning, features, fraud_model, history, quality, reports, risk_patterns, views
+from txnlens.operators import anonymise, cleaning, features, fraud_model, history, quality, reports, risk_patterns, rolling_quantiles, segment_monitor, views
+from txnlens.operators.merge import status_update_upsert as merge_status_updates
 from txnlens.operators.quantiles import approx_quantile_column
-from txnlens.plans import jobs, landed
+from txnlens.plans import jobs, landed, report_refresh
 from txnlens.plans.suite_sql import report_suite_statement
 from txnlens.runtime import new_run_dir, stage
 from txnlens.sinks import shared_catalog
+from txnlens.sinks.versions import VersionedTable
 from txnlens.sources.files import read_table
 from txnlens.sources.json_bodies import read_json_files
 from txnlens.sources.landing_csv import bulk_load_landed_csv, read_landed_csv
@@ -263,6 +265,39 @@ def shared_dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return shared_catalog.read_shared_dashboards(spark, out)
 
 
+def stored_table_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a status merge, a clean-up and a return to the first version each changed in the stored table."""
+    ledger, updates = _ledger(spark, data_dir), read_table(spark, data_dir, "status_updates")
+    versions = VersionedTable(spark, new_run_dir(spark, "rollback"), ledger.schema)
+    first = versions.write(ledger)
+    versions.write(merge_status_updates(versions.read(), updates))
+    table = cleaning.fill_amount_zero(cleaning.drop_repeated_ids(versions.read()), ["amount_inr"])
+    versions.write(cleaning.drop_null_keys(table))
+    last = versions.restore(first)
+    changes = versions.changes(first + 1)
+    for version in range(first + 2, last + 1):
+        changes = changes.unionByName(versions.changes(version))
+    return changes
+
+
+def amount_quantiles_rolling(spark: SparkSession, data_dir: str, days: int = 30, probabilities=(0.05, 0.25, 0.5, 0.75, 0.95)) -> DataFrame:
+    """Approximate amount percentiles of the last ``days`` days, for every day, from stored daily summaries."""
+    summaries = stage(rolling_quantiles.daily_summaries(_ledger(spark, data_dir)), new_run_dir(spark, "daily_amounts"))
+    return rolling_quantiles.rolling_quantiles(summaries, days, probabilities)
+
+
+def segment_anomaly_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily payments and frauds of every segment against the four weeks before."""
+    return segment_monitor.segment_anomalies(_ledger(spark, data_dir))
+
+
+def anonymised_release(spark: SparkSession, data_dir: str, least: int = 10) -> DataFrame:
+    """The cleaned-up stored transactions without rare combinations of attributes, written for release."""
+    out = new_run_dir(spark, "release")
+    table = jobs.sql_profile_and_cleanup(spark, _ledger(spark, data_dir), f"{out}/cleaned")
+    return stage(anonymise.anonymised_release(table, least), f"{out}/release")
+
+
 def fraud_risk_patterns(spark: SparkSession, data_dir: str, min_share: float = 0.001, min_lift: float = 2.0) -> DataFrame:
     """Combinations of up to three attributes in which fraud is markedly more frequent than overall."""
     return risk_patterns.fraud_risk_patterns(_ledger(spark, data_dir), min_share, min_lift)
@@ -342,6 +377,14 @@ def landed_record_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     return landed.landed_record_trace(_landing(spark, data_dir), new_run_dir(spark, "record_trace"))
 
 
+def report_suite_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every report over the landed CSV files, brought up to date as they land in two batches."""
+    out, landing = new_run_dir(spark, "report_refresh"), _landing(spark, data_dir)
+    report_refresh.refresh_reports(landing.where(F.crc32("file_name") % 2 == 0), out)
+    report_refresh.refresh_reports(landing, out)
+    return report_refresh.current_reports(spark, out)
+
+
 def incremental_clean_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned table after appending the landed files not processed before (a second run adds nothing)."""
     out = new_run_dir(spark, "incremental")

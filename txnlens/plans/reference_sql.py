@@ -386,6 +386,49 @@ PROFILE_THEN_CLEANUP = (
     "(SELECT transaction_id FROM ledger WHERE transaction_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1)"
 )
 
+_LEDGER_COLUMNS = (
+    "transaction_id, timestamp, transaction_type, merchant_category, amount_inr, transaction_status, sender_age_group, "
+    "receiver_age_group, sender_state, sender_bank, receiver_bank, device_type, network_type, fraud_flag, hour_of_day, "
+    "day_of_week, is_weekend, updated_at"
+)
+_AFTER_CLEANUP = PROFILE_THEN_CLEANUP.replace("FROM ledger", "FROM merged")
+VERSION_CHANGES = (
+    f"WITH merged AS ({STATUS_MERGED}), cleaned AS ({_AFTER_CLEANUP}), moves AS ("
+    + " UNION ALL ".join(
+        f"SELECT {v} AS version, {sign} AS copies, {_LEDGER_COLUMNS} FROM {t}"
+        for v, after, before in ((2, "merged", "ledger"), (3, "cleaned", "merged"), (4, "ledger", "cleaned"))
+        for sign, t in ((1, after), (-1, before))
+    )
+    + "), sums AS (SELECT version, sum(copies)::BIGINT AS change, "
+    + f"{_LEDGER_COLUMNS} FROM moves GROUP BY version, {_LEDGER_COLUMNS}) "
+    + "SELECT version, CASE WHEN change > 0 THEN 'added' ELSE 'removed' END AS change, abs(change) AS copies, "
+    + f"{_LEDGER_COLUMNS} FROM sums WHERE sums.change <> 0"
+)
+_SEGMENTS = ("transaction_type", "merchant_category", "sender_state", "sender_age_group", "device_type", "network_type")
+SEGMENT_ANOMALIES = (
+    "WITH s AS ("
+    + " UNION ALL ".join(f"SELECT timestamp::DATE AS day, '{a}' AS attribute, {a} AS segment, fraud_flag FROM ledger WHERE timestamp IS NOT NULL" for a in _SEGMENTS)
+    + "), c AS (SELECT attribute, segment, day, 'transaction_count' AS measure, count(*) AS n FROM s WHERE segment IS NOT NULL GROUP BY ALL "
+    "UNION ALL SELECT attribute, segment, day, 'fraud_count', count_if(fraud_flag) FROM s WHERE segment IS NOT NULL GROUP BY ALL), "
+    "d AS (SELECT unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE AS day FROM s), "
+    "k AS (SELECT DISTINCT attribute, segment, measure FROM c), "
+    "f AS (SELECT k.*, d.day, coalesce(c.n, 0)::BIGINT AS observed FROM k CROSS JOIN d LEFT JOIN c USING (attribute, segment, measure, day)), "
+    "w AS (SELECT *, count(*) OVER b AS days, avg(observed) OVER b AS expected, stddev_samp(observed) OVER b AS deviation FROM f "
+    "WINDOW b AS (PARTITION BY attribute, segment, measure ORDER BY day ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING)) "
+    "SELECT day, attribute, segment, measure, observed, expected, deviation, abs(observed - expected) > 3 * deviation + 1e-9 AS is_anomaly "
+    "FROM w WHERE days = 28 AND expected >= 5"
+)
+_IDENTIFYING = ("transaction_type", "merchant_category", "sender_state", "month", "sender_age_group", "sender_bank", "device_type")
+_TOGETHER = f"count(*) OVER (PARTITION BY {', '.join(_IDENTIFYING)})"
+ANONYMISED = (
+    f"WITH cleaned AS ({PROFILE_THEN_CLEANUP}), r7 AS (SELECT transaction_type, merchant_category, sender_state, "
+    "date_trunc('month', timestamp)::DATE AS month, sender_age_group, sender_bank, device_type, "
+    "CASE WHEN amount_inr <= 0 THEN NULL WHEN amount_inr <= 100 THEN 'Small' WHEN amount_inr <= 1000 THEN 'Medium' "
+    "WHEN amount_inr <= 10000 THEN 'Large' ELSE 'Very Large' END AS amount_category, fraud_flag FROM cleaned), "
+    + ", ".join(f"r{i} AS (SELECT * REPLACE (CASE WHEN {_TOGETHER} >= 10 THEN {c} END AS {c}) FROM r{i + 1})" for i, c in reversed(list(enumerate(_IDENTIFYING))))
+    + f" SELECT * FROM r0 QUALIFY {_TOGETHER} >= 10"
+)
+
 # Query name -> the statement stating its result.  FORWARD_BACKWARD_FILLED orders rows tied
 # on the fill order by their remaining columns, as the Spark job does.
 REFERENCE_SQL: dict[str, str] = {
@@ -453,6 +496,9 @@ REFERENCE_SQL: dict[str, str] = {
     "sql_profile_and_cleanup": PROFILE_THEN_CLEANUP,
     "transaction_status_history": STATUS_HISTORY,
     "fraud_risk_patterns": RISK_PATTERNS,
+    "stored_table_rollback": VERSION_CHANGES,
+    "segment_anomaly_monitor": SEGMENT_ANOMALIES,
+    "anonymised_release": ANONYMISED,
     "report_suite": report_suite_statement(),
     "report_suite_sql": report_suite_statement(),
 }
