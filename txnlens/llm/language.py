@@ -33,22 +33,25 @@ STRETCH = 256
 def reference_texts(labelled: DataFrame) -> dict[str, str]:
     """A bounded reference text for each language of ``labelled`` (text, lang).
 
-    Takes documents in the order of a hash of their text, so the sample is reproducible, and
-    spreads the letters over them.
+    Takes different texts in the order of their hash, so the sample is reproducible, and spreads the
+    letters over them.  The hash also tells where in a text its letters are taken, so that common
+    openings weigh no more than anything else.
     """
     rows = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("lang", "text", F.xxhash64("text").alias("h"))
     order = Window.partitionBy("lang").orderBy("h")
-    first = rows.select("lang", "h").withColumn("n", F.row_number().over(order)).where(F.col("n") <= DOCUMENTS_PER_LANGUAGE)
-    chosen = F.broadcast(first.drop("n").distinct())  # a bounded number of hashes per language
+    first = rows.select("lang", "h").distinct().withColumn("n", F.row_number().over(order)).where(F.col("n") <= DOCUMENTS_PER_LANGUAGE)
+    chosen = F.broadcast(first.drop("n"))  # a bounded number of hashes per language
     share = 16 * LETTERS_PER_LANGUAGE // DOCUMENTS_PER_LANGUAGE
-    picked = rows.join(chosen, ["lang", "h"]).select("lang", "h", F.substring("text", 1, share).alias("text")).distinct().orderBy("lang", "h")
-    texts: dict[str, list[str]] = {}
+    place = F.pmod("h", F.greatest(F.length("text") - share + 1, F.lit(1))).cast("int") + 1
+    picked = rows.join(chosen, ["lang", "h"]).select("lang", "h", F.substring(F.col("text"), place, F.lit(share)).alias("text")).distinct().orderBy("lang", "h")
+    texts: dict[str, list[tuple[int, str]]] = {}
     for row in picked.collect():
-        texts.setdefault(row["lang"], []).append(row["text"])
+        texts.setdefault(row["lang"], []).append((row["h"], row["text"]))
     found = {}
     for lang, parts in texts.items():
         each = -(-LETTERS_PER_LANGUAGE // len(parts))
-        found[lang] = "\n".join(p[:each] for p in parts)
+        starts = (h % max(1, len(p) - each + 1) for h, p in parts)
+        found[lang] = "\n".join(p[start : start + each] for start, (_, p) in zip(starts, parts, strict=True))
     return found
 
 
