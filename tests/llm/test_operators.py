@@ -11,6 +11,7 @@ from collections import Counter
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -142,6 +143,28 @@ def test_quality_held_out_accuracy_and_odd_rows(spark, odd, empty):
     assert quality.keep_good(odd, None).count() == len(ODD) and quality.keep_good(empty, None).columns == odd.columns
 
 
+def test_quality_features_do_not_depend_on_neighbouring_texts():
+    texts = ["One  two two", "", " \n", "THE END!!", "é" * 3_000 + " x", "two two"]
+    rows = [("a", "en", 5, t) for t in texts]
+    batch = lambda some: pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*some, strict=True)], names=list(quality.FIELDS))
+    weights = np.random.default_rng(1).normal(size=quality.WIDTH)
+    together = quality._batch_evidence(batch(rows), weights)
+    assert np.allclose(together, np.concatenate([quality._batch_evidence(batch([r]), weights) for r in rows]))
+    assert (together[1:3, :3] == 0).all() and (together[3] != together[5])[:3].all()
+
+
+def test_text_view_teaches_the_page_view(spark):
+    """Most sources have no label; what their pages' texts show tells good ones from bad ones."""
+    rng = random.Random(2)
+    write = lambda good: " ".join(f"w{rng.randrange(300)}" + ("" if good else "###") for _ in range(60))
+    rows = [(i, write(i % 2), None, f"site{i % 400}", 100, None, None) for i in range(4_000)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(160)], "doc_id bigint, quality int")
+    docs = spark.createDataFrame(rows, DOCS)
+    found = quality.score(docs, quality.train(docs, labels)).where("doc_id % 400 >= 160").toPandas()
+    assert ((found["page_score"] > 0.5) == (found["doc_id"] % 2 == 1)).mean() > 0.95
+    assert ((found["score"] > 0.5) == (found["doc_id"] % 2 == 1)).all()
+
+
 def _shingles(text):
     words = text.lower().split()
     return Counter(tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))) if words else Counter()
