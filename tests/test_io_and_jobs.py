@@ -213,6 +213,25 @@ def test_fraud_monitor_equals_batch_windows(spark, test_data_dir, scratch_dir):
     assert sorted(map(tuple, streamed.collect()), key=lambda r: r[0]) == sorted(map(tuple, batch.collect()), key=lambda r: r[0])
 
 
+def test_a_time_far_ahead_closes_no_window_of_later_files(spark, tmp_path):
+    schema = "timestamp string, fraud_flag string, landed_at timestamp_ntz"
+
+    def land(name, *rows):
+        rows = [(t, f, dt.datetime.fromisoformat(landed)) for t, f, landed in rows]
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(str(tmp_path / "in" / name))
+
+    def run():
+        found = monitor_landed_payments(spark, f"{tmp_path}/in/*", spark.createDataFrame([], schema).schema, str(tmp_path / "out"))
+        return {(r["window_start"].isoformat(), r["transaction_count"], r["fraud_count"]) for r in found.collect()}
+
+    land("a", ("2024-01-05 10:10:00", "False", "2024-01-05 10:11:00"), ("2094-01-05 10:10:00", "True", "2024-01-05 10:12:00"))
+    first = {("2024-01-05T10:00:00", 1, 0), ("2094-01-05T10:00:00", 1, 1)}
+    assert run() == first
+    land("b", ("2024-01-05 10:20:00", "True", "2024-01-06 09:00:00"), ("2024-01-09 08:00:00", "False", "2024-01-09 08:00:01"))
+    land("c", ("2024-01-09 08:30:00", "False", "2024-01-09 08:29:59"))
+    assert run() == {("2024-01-05T10:00:00", 2, 1), ("2094-01-05T10:00:00", 1, 1), ("2024-01-09T08:00:00", 2, 0)}
+
+
 @pytest.mark.parametrize("fmt", ["parquet", "json", "csv"])
 def test_csv_format_convert_round_trips(spark, scratch_dir, fmt):
     header = ",".join(INPUT_COLUMNS)

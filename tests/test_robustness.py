@@ -1,16 +1,18 @@
 """Long records, strict parsing, and jobs that stop half-way."""
 
 import os
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from tests.compare import assert_same_rows
 from txnlens.operators import reports
 from txnlens.operators.fill import fill_forward_backward
 from txnlens.plans import jobs, queries
-from txnlens.runtime import read_if_present
+from txnlens.runtime import arrow_batches, checkpoint_root, read_if_present
 from txnlens.schema import INPUT_COLUMNS
 from txnlens.sources.json_bodies import read_api_responses, read_json_files
 from txnlens.sources.landing_csv import read_landed_csv
@@ -113,10 +115,10 @@ def test_quantiles_of_an_empty_amount_column(spark, tmp_path):
     assert [r["amount"] for r in queries.amount_quantiles_approx(spark, str(tmp_path)).collect()] == [None] * 7
 
 
-def test_fraud_summary_of_an_empty_table(spark):
+def test_fraud_summary_of_an_empty_table(spark, tmp_path):
     empty = spark.read.parquet(f"{DATA}/ledger.parquet").limit(0)
     expected = {"total_transactions": 0.0, "fraud_transactions": 0.0, "fraud_rate_percent": None}
-    assert {r["metric"]: r["value"] for r in jobs.suite_reports(empty)["fraud_summary"].collect()} == expected
+    assert {r["metric"]: r["value"] for r in jobs.report_suite(empty, str(tmp_path)).reports()["fraud_summary"].collect()} == expected
     long = reports.report_suite_long(empty).where("report = 'fraud_summary'")
     assert {r["measure"]: r["value"] for r in long.collect()} == expected
 
@@ -138,6 +140,33 @@ def test_full_run_records_each_stage_and_a_failing_one(spark, tmp_path, monkeypa
     assert steps == {"extraction": "SUCCESS", "transformation": "SUCCESS", "loading": "FAILED"}
 
 
+def test_failed_database_load_is_recorded_and_the_run_goes_on(spark, tmp_path, monkeypatch):
+    def no_database(*_):
+        raise ConnectionError("refused")
+
+    monkeypatch.setattr(jobs, "write_table", no_database)
+    lines = spark.read.parquet(f"{DATA}/csv_landing.parquet")
+    run = jobs.etl_full_run(spark, lines, str(tmp_path), jdbc_url="jdbc:none", run_analysis=False)
+    steps = {r["step"]: r["status"] for r in run.audit.collect()}
+    assert run.table.count() > 0 and steps["database_load"] == "FAILED" and steps["loading"] == "SUCCESS"
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    settings = {"spark.master": "spark://example:7077"}
+    session = SimpleNamespace(conf=SimpleNamespace(get=settings.get))
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        checkpoint_root(session)
+
+
+def test_batch_size_is_restored_after_an_error(spark):
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(key)
+    with pytest.raises(KeyError), arrow_batches(spark, "8m"):
+        assert spark.conf.get(key) == "8m"
+        raise KeyError
+    assert spark.conf.get(key) == before
+
+
 def test_cleaning_logs_removed_copies_and_nulls(spark, caplog):
     raw = spark.read.parquet(f"{DATA}/payments.parquet")
     with caplog.at_level("INFO"):
@@ -169,5 +198,8 @@ def test_jobs_over_landed_files_return_what_they_write(spark, tmp_path):
     assert {(r["report"], r["format"]) for r in manifest} == {(n, f) for n in reports.REPORT_NAMES for f in ("csv", "json")}
     total = {r["measure"]: r["value"] for r in reports.report_suite_long(exported).where("report = 'fraud_summary'").collect()}
     assert total["total_transactions"] == exported.count()
-    again = jobs.transform_then_analyze(spark, lines, str(tmp_path / "again")).where("measure = 'total_transactions' AND report = 'fraud_summary'").first()
+    twice = jobs.transform_then_analyze(spark, lines, str(tmp_path / "again"))
+    separate = reports.report_suite_long(spark.read.parquet(str(tmp_path / "again/analyze/enriched")))
+    assert_same_rows(twice, separate.columns, separate.collect())
+    again = twice.where("measure = 'total_transactions' AND report = 'fraud_summary'").first()
     assert 0 < again["value"] <= exported.count()

@@ -123,17 +123,35 @@ def report_export_manifest(
 
     The grouped reports come from one fused scan (grouping sets) that is computed once.
     """
-    return export_reports(spark, suite_reports(table), f"{out_dir}/reports", formats)
+    return export_reports(spark, report_suite(table, f"{out_dir}/work/suite").reports(), f"{out_dir}/reports", formats)
 
 
-def suite_reports(table: DataFrame) -> dict[str, DataFrame]:
-    """The eighteen reports, grouped ones from one cached grouping-sets aggregate."""
-    agg, ids = reports.report_suite_aggregate(table)
-    agg = agg.persist()
-    out = reports.reports_from_suite(agg, ids)
-    if "amount_inr" in table.columns:
-        out["amount_distribution"] = reports.amount_distribution(table)
-    return {name: out[name] for name in reports.REPORT_NAMES if name in out}
+@dataclass
+class Suite:
+    """What all reports of a table are made from, each part written once."""
+
+    aggregate: DataFrame
+    ids: dict[str, int]
+    distribution: DataFrame | None
+
+    def reports(self) -> dict[str, DataFrame]:
+        """The eighteen reports by name."""
+        out = reports.reports_from_suite(self.aggregate, self.ids)
+        if self.distribution is not None:
+            out["amount_distribution"] = self.distribution
+        return {name: out[name] for name in reports.REPORT_NAMES if name in out}
+
+    def long(self) -> DataFrame:
+        """All reports in one table, as ``report_suite_long`` gives them."""
+        grouped = {name: i for name, i in self.ids.items() if name != "fraud_summary"}
+        return reports.long_form(self.aggregate, grouped, self.reports().get("fraud_summary"), self.distribution)
+
+
+def report_suite(table: DataFrame, work_dir: str) -> Suite:
+    """Aggregate ``table`` for all reports, the grouped ones in one scan, into ``work_dir``."""
+    aggregate, ids = reports.report_suite_aggregate(table)
+    distribution = _stage(reports.amount_distribution(table), f"{work_dir}/distribution") if "amount_inr" in table.columns else None
+    return Suite(_stage(aggregate, f"{work_dir}/aggregate"), ids, distribution)
 
 
 def csv_analyze_export_reports(spark: SparkSession, lines: DataFrame, out_dir: str, *, clean: bool = True) -> DataFrame:
@@ -141,7 +159,7 @@ def csv_analyze_export_reports(spark: SparkSession, lines: DataFrame, out_dir: s
     rows = read_landing(lines, f"{out_dir}/quarantine")
     table = clean_and_enrich(rows, f"{out_dir}/work", clean=clean)
     table = _stage(table, f"{out_dir}/enriched")
-    return export_reports(spark, suite_reports(table), f"{out_dir}/reports", ("csv", "json"))
+    return export_reports(spark, report_suite(table, f"{out_dir}/work/suite").reports(), f"{out_dir}/reports", ("csv", "json"))
 
 
 def _stage(df: DataFrame, path: str) -> DataFrame:
@@ -159,8 +177,9 @@ def transform_then_analyze(spark: SparkSession, lines: DataFrame, out_dir: str)
     exported = csv_clean_enrich_export(spark, lines, f"{out_dir}/transform")
     again = clean_and_enrich(exported, f"{out_dir}/analyze/work")
     again = _stage(again, f"{out_dir}/analyze/enriched")
-    export_reports(spark, suite_reports(again), f"{out_dir}/analyze/reports", ("csv", "json"))
-    return reports.report_suite_long(again)
+    suite = report_suite(again, f"{out_dir}/analyze/work/suite")
+    export_reports(spark, suite.reports(), f"{out_dir}/analyze/reports", ("csv", "json"))
+    return suite.long()
 
 
 @dataclass
@@ -187,8 +206,8 @@ def etl_full_run(
 
     Stops (and records a FAILED stage) on an empty extract or when fewer than
     ``min_retention`` of the rows survive cleaning.  The cleaned table is written as CSV
-    (required) under ``out_dir/loaded`` and optionally replaces a database table; reports
-    are exported as CSV and JSON; the six dashboard views are published.  Audit rows are
+    (required) under ``out_dir/loaded`` and optionally replaces a database table, whose failure
+    is recorded and does not end the run; reports are exported as CSV and JSON; the six dashboard views are published.  Audit rows are
     appended to ``audit_path`` (default ``out_dir/audit``), failed runs included.  An error in a
     stage is recorded as a FAILED stage too, and raised.
     """
@@ -205,7 +224,7 @@ def etl_full_run(
         step = "transformation"
         enriched = clean_and_enrich(raw, f"{out_dir}/work").select(*ENRICHED_COLUMNS)
         enriched = _stage(enriched, f"{out_dir}/enriched")
-        validation = quality.validate_transform(raw, enriched).persist()
+        validation = _stage(quality.validate_transform(raw, enriched), f"{out_dir}/validation")
         verdict = validation.first()
         if verdict["retention_rate"] < min_retention or not verdict["validation_passed"]:
             audit.log("transformation", verdict["transformed_rows"], "FAILED")
@@ -216,7 +235,12 @@ def etl_full_run(
         write_csv(enriched, f"{out_dir}/loaded")
         loaded = read_csv(spark, f"{out_dir}/loaded", _schema(spark, ENRICHED_SCHEMA))
         if jdbc_url is not None:
-            write_table(enriched, jdbc_url, jdbc_table, "replace")
+            try:
+                write_table(enriched, jdbc_url, jdbc_table, "replace")
+                audit.log("database_load", loaded.count())
+            except Exception:  # whatever the driver class or the database raises
+                log.exception("table %s was not loaded; the run goes on with the CSV output", jdbc_table)
+                audit.log("database_load", 0, "FAILED")
         load_check = quality.validate_load(loaded).first()
         audit.log("loading", load_check["row_count"], "SUCCESS" if load_check["passed"] else "FAILED")
         if not load_check["passed"]:
@@ -224,7 +248,7 @@ def etl_full_run(
 
         manifest, step = None, "analysis"
         if run_analysis:
-            manifest = export_reports(spark, suite_reports(enriched), f"{out_dir}/reports", ("csv", "json"))
+            manifest = export_reports(spark, report_suite(enriched, f"{out_dir}/work/suite").reports(), f"{out_dir}/reports", ("csv", "json"))
             statuses = {r["status"] for r in manifest.select("status").distinct().collect()}
             produced = manifest.select("report").distinct().count() == len(reports.REPORT_NAMES)
             audit.log("analysis", 0, "SUCCESS" if produced and statuses <= {"written", "skipped_empty"} else "PARTIAL")

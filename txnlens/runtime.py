@@ -2,13 +2,15 @@
 
 Jobs never use a machine-local temporary folder.  Intermediate tables, checkpoints and job
 outputs live under the folder the cluster names in ``spark.checkpoint.dir``; when a session
-has none (a notebook or a unit test), one is derived from the SQL warehouse folder and set
-on the session, so every executor writes to the same shared location.
+on a single machine has none (a notebook or a unit test), one is derived from the SQL warehouse
+folder and set on the session.  On a cluster the setting is required.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +23,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared folder for checkpoints and staged tables, setting one if unset."""
     root = spark.conf.get(_CHECKPOINT_KEY, None)
     if not root:
+        if not spark.conf.get("spark.master", "local").split("[")[0] == "local":
+            raise ValueError(f"set {_CHECKPOINT_KEY} to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse")
         root = warehouse.rstrip("/") + "/_txnlens"
         spark.conf.set(_CHECKPOINT_KEY, root)
@@ -49,6 +53,18 @@ def read_if_present(spark: SparkSession, path: str, schema: StructType | None =
         raise
 
 
+@contextmanager
+def arrow_batches(spark: SparkSession, size: str) -> Iterator[None]:
+    """Rows reach Python in batches of at most ``size`` (such as ``8m``) in jobs that run inside the block."""
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, size)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def stage(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet to ``path`` and read it back.
 
