@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from txnlens.llm import archives, bpe, language, licenses, near_dedup, packing, pii, quality, queries, stream_dedup, topk
-from txnlens.llm.chunks import WordMemo
+from txnlens.llm.chunks import WordMemo, free_worker_memory
 
 DATA = os.environ["TEST_DATA_DIR"] + "/sf0.001"
 ODD = [None, "", "   ", "same text", "same text", "a", "<|endoftext|> x  <|endoftext|>", "don't  I'LL\t z\n\n 　a é 12 3,4.", "ΑΣ İx. ._ é,", "aaaaaaa !!! abab", "long " * 30_000]
@@ -99,6 +99,13 @@ def test_word_memo_forgets_long_words():
     assert list(memo._ids) == ["a"]
 
 
+def test_word_memo_starts_again_after_its_memory_is_freed():
+    memo = WordMemo(lambda words: [len(w).to_bytes(4, "little") for w in words])
+    before = [list(ids) for ids in memo.ids([["a", "bcd"], []])]
+    free_worker_memory()
+    assert not memo._ids and [list(ids) for ids in memo.ids([["a", "bcd"], []])] == before == [[1, 3], []]
+
+
 def test_best_fit_takes_the_tightest_window():
     lengths = sorted((random.Random(1).randint(1, 100) for _ in range(500)), reverse=True)
     windows, _ = packing.best_fit_decreasing(lengths, 100)

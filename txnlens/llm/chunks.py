@@ -9,13 +9,17 @@ and not remembered, so the memo's memory follows neither the size nor the langua
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from weakref import WeakSet
 
 import numpy as np
+import pyarrow as pa
 
 MAX_ENTRIES = 1_000_000
 #: Characters of the longest word that is remembered.
 LONGEST_WORD = 40
 
+_memos: WeakSet[WordMemo] = WeakSet()
+
 
 class WordMemo:
     """Maps a word to its ids, kept as little-endian unsigned 32-bit bytes."""
@@ -24,6 +28,7 @@ class WordMemo:
         self._encode = encode
         self._max = max_entries
         self._ids: dict[str, bytes] = {}
+        _memos.add(self)
 
     def ids(self, documents: list[list[str]]) -> list[np.ndarray]:
         """The ids of each document, given as its list of words."""
@@ -40,6 +45,13 @@ class WordMemo:
         return found
 
 
+def free_worker_memory() -> None:
+    """Let go of what earlier operators left in this Python worker, which Spark hands on from one to the next."""
+    for memo in _memos:
+        memo._ids = {}
+    pa.default_memory_pool().release_unused()
+
+
 def slices(texts: list[str], max_chars: int = 1_000_000, max_texts: int = 2_000):
     """Ranges of ``texts`` of about ``max_chars`` characters and ``max_texts`` texts at most, so that
     neither long texts nor many short ones are worked on at once."""

@@ -31,9 +31,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnlens.llm.chunks import slices
+from txnlens.llm.chunks import free_worker_memory, slices
 from txnlens.llm.graph import components
-from txnlens.runtime import new_run_dir, stage
+from txnlens.runtime import arrow_batches, new_run_dir, stage
 
 WORDS = 5
 SIMILARITY = 0.8
@@ -45,6 +45,10 @@ DELEGATES = 16
 #: Slots of the finer signature, bits kept of each, and 64-bit words that hold them.
 FINE_SLOTS, BITS = 512, 2
 BIT_WORDS = FINE_SLOTS * BITS // 64
+#: Texts that pass from Spark to a Python worker at once.
+BATCH = "8m"
+#: Characters that a worker sketches or compares at once.
+CHARS = 500_000
 
 _ODD = 0x9E3779B97F4A7C15
 _INVERSE = pow(_ODD, -1, 1 << 64)
@@ -169,9 +173,10 @@ def sketches(docs: DataFrame) -> DataFrame:
     rows = docs.select("doc_id", "text")
 
     def run(batches):
+        free_worker_memory()
         for batch in batches:
             texts = [t or "" for t in batch.column(1).to_pylist()]
-            for start, end in slices(texts):
+            for start, end in slices(texts, CHARS):
                 part = texts[start:end]
                 buckets = band_buckets(bag_min_hash(*shingle_counts(part), len(part)))
                 digests = [hashlib.blake2b(" ".join(w).encode(), digest_size=16).digest() if (w := t.lower().split()) else None for t in part]
@@ -185,9 +190,10 @@ def with_bits(texts: DataFrame) -> DataFrame:
     """The rows (doc_id, text) with the bits of their finer signature."""
 
     def run(batches):
+        free_worker_memory()
         for batch in batches:
             values = batch.column(1).to_pylist()
-            for start, end in slices(values):
+            for start, end in slices(values, CHARS):
                 bits = lowest_bits(bag_min_hash(*shingle_counts(values[start:end]), end - start, FINE_SLOTS))
                 part = batch.slice(start, end - start)
                 yield pa.RecordBatch.from_arrays([*part.columns, _lists(bits)], names=["doc_id", "text", "bits"])
@@ -200,9 +206,10 @@ def _verify(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     side = lambda name: texts.select(F.col("doc_id").alias(name), F.col("text").alias(f"text_{name}"))
 
     def check(batches):
+        free_worker_memory()
         for batch in batches:
             left, right = (batch.column(i).to_pylist() for i in (2, 3))
-            for start, end in slices([a + b for a, b in zip(left, right, strict=True)]):
+            for start, end in slices([a + b for a, b in zip(left, right, strict=True)], CHARS):
                 close = pa.array(similarities(left[start:end], right[start:end]) >= similarity)
                 yield batch.select(["a", "b"]).slice(start, end - start).filter(close)
 
@@ -221,9 +228,10 @@ def _shingles(texts: DataFrame) -> DataFrame:
     """member, class, size (all shingles of the text), shingle and weight (its count) of the rows (member, class, text)."""
 
     def run(batches):
+        free_worker_memory()
         for batch in batches:
             values = batch.column(2).to_pylist()
-            for start, end in slices(values):
+            for start, end in slices(values, CHARS):
                 owner, shingles, counts = shingle_counts(values[start:end])
                 sizes = np.bincount(owner, counts, end - start).astype(np.int64)
                 columns = [*(batch.column(i).slice(start, end - start).take(pa.array(owner)) for i in (0, 1)), *map(pa.array, (sizes[owner], shingles.astype(np.int64), counts))]
@@ -268,6 +276,11 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
 
     Texts with equal words are one text in all comparisons, so copies cost one row each.
     """
+    with arrow_batches(docs.sparkSession, BATCH):
+        return _near_duplicates(docs, similarity)
+
+
+def _near_duplicates(docs: DataFrame, similarity: float) -> DataFrame:
     run_dir = new_run_dir(docs.sparkSession, "near_dedup")
     rows = stage(sketches(docs), f"{run_dir}/sketches")
     texts = rows.where("digest is not null").groupBy("digest").agg(F.min(F.struct("doc_id", "buckets")).alias("t"))

@@ -42,7 +42,7 @@ def update_registry(spark: SparkSession, schema: T.StructType, state_dir: str) -
     session.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")  # no disk set aside for small states
     session.conf.set("spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage", "true")  # one bound for all stores of an executor
     session.conf.set("spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB", str(STATE_MB))
-    session.conf.set("spark.sql.streaming.stateStore.maintenanceInterval", "10s")  # stores of an ended run close soon
+    session.conf.set("spark.sql.streaming.stateStore.unloadOnCommit", "true")  # a store takes memory only while its task runs
     groups = (
         session.readStream.schema(schema)
         .parquet(f"{state_dir}/arrivals")
