@@ -18,6 +18,7 @@ from tokenizers import Tokenizer
 
 from txnlens.llm import archives, bpe, language, licenses, near_dedup, packing, pii, quality, queries, stream_dedup, topk
 from txnlens.llm.chunks import WordMemo, free_worker_memory
+from txnlens.runtime import arrow_batches, bound_arrow_batches
 
 DATA = os.environ["TEST_DATA_DIR"] + "/sf0.001"
 ODD = [None, "", "   ", "same text", "same text", "a", "<|endoftext|> x  <|endoftext|>", "don't  I'LL\t z\n\n 　a é 12 3,4.", "ΑΣ İx. ._ é,", "aaaaaaa !!! abab", "long " * 30_000]
@@ -106,6 +107,21 @@ def test_word_memo_starts_again_after_its_memory_is_freed():
     assert not memo._ids and [list(ids) for ids in memo.ids([["a", "bcd"], []])] == before == [[1, 3], []]
 
 
+def test_long_texts_reach_python_in_small_batches_unless_the_session_says_otherwise(spark):
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    session = spark.newSession()
+    texts = session.range(0, 40, 1, 1).selectExpr("id AS doc_id", "repeat('x', 1000000) AS text")
+    rows = lambda batches: (pa.RecordBatch.from_arrays([pa.array([b.num_rows])], names=["rows"]) for b in batches)
+    pii.redact(texts)
+    assert max(r.rows for r in texts.mapInArrow(rows, "rows bigint").collect()) < 20
+    with arrow_batches(session, "1m"):
+        bound_arrow_batches(session)
+        assert session.conf.get(key) == "1m"
+    session.conf.set(key, "32m")
+    bound_arrow_batches(session)
+    assert session.conf.get(key) == "32m"
+
+
 def test_best_fit_takes_the_tightest_window():
     lengths = sorted((random.Random(1).randint(1, 100) for _ in range(500)), reverse=True)
     windows, _ = packing.best_fit_decreasing(lengths, 100)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from txnlens.llm.bpe import byte_letters
 from txnlens.llm.chunks import WordMemo, slices
-from txnlens.runtime import new_run_dir, stage
+from txnlens.runtime import bound_arrow_batches, new_run_dir, stage
 
 WINDOW = 2048
 END_ID = 1
@@ -127,6 +127,7 @@ def tokenize(texts: list[str], definition: str) -> list[np.ndarray]:
 
 def cut_documents(docs: DataFrame, definition: str, window: int = WINDOW) -> DataFrame:
     """Pieces of at most ``window`` ids: doc_id, start, length, ids_crc32, doc_tokens."""
+    bound_arrow_batches(docs.sparkSession)
     rows = docs.select("doc_id", "text")
     id_type = rows.schema["doc_id"].dataType.simpleString()
 

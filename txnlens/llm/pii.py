@@ -21,7 +21,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from txnlens.llm.chunks import slices
+from txnlens.llm.chunks import free_worker_memory, slices
+from txnlens.runtime import bound_arrow_batches
 
 KINDS = ("email", "ip", "card", "phone")
 
@@ -340,11 +341,13 @@ def detect(docs: DataFrame) -> DataFrame:
     Returns doc_id, n_email, n_ip, n_card, n_phone (pattern matches), base_sha256 (of the
     pattern spans as ``kind:start:end``, joined by commas) and spans (all spans, likewise).
     """
+    bound_arrow_batches(docs.sparkSession)
     rows = docs.select("doc_id", "text")
     id_type = rows.schema["doc_id"].dataType.simpleString()
     names = ["doc_id", *[f"n_{k}" for k in KINDS], "base_sha256", "spans"]
 
     def run(batches):
+        free_worker_memory()
         for batch in batches:
             texts = [t or "" for t in batch.column(1).to_pylist()]
             for start, end in slices(texts):
@@ -369,9 +372,11 @@ def mask(text: str, spans: list[Span]) -> str:
 
 def redact(docs: DataFrame) -> DataFrame:
     """``docs`` with personal data in ``text`` masked; null stays null, other columns stay."""
+    bound_arrow_batches(docs.sparkSession)
     place = docs.columns.index("text")
 
     def run(batches):
+        free_worker_memory()
         for batch in batches:
             texts = batch.column(place).to_pylist()
             for start, end in slices([t or "" for t in texts]):

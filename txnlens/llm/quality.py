@@ -26,8 +26,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnlens.llm.chunks import slices
-from txnlens.runtime import new_run_dir, stage
+from txnlens.llm.chunks import free_worker_memory, slices
+from txnlens.runtime import bound_arrow_batches, new_run_dir, stage
 
 #: Bound of the labelled sample, in documents.  All unlabelled documents take part.
 LABELLED_ROWS = 20_000
@@ -196,6 +196,7 @@ def _count(rows: DataFrame, model: QualityModel | None) -> np.ndarray:
     """
 
     def run(batches):
+        free_worker_memory()
         counts = np.zeros((2, WIDTH), np.int64)
         for batch in batches:
             start = 0
@@ -234,6 +235,7 @@ def _calibration_rows(rows: DataFrame, weights: np.ndarray) -> tuple[np.ndarray,
 
 def train(docs: DataFrame, labels: DataFrame) -> QualityModel | None:
     """Co-train on ``docs``; ``labels`` has doc_id and quality (1 is good)."""
+    bound_arrow_batches(docs.sparkSession)
     marked = labels.where("quality is not null").groupBy("doc_id").agg(F.min("quality").cast("double").alias("quality"))
     mixed = [F.xxhash64("doc_id"), F.col("doc_id")]
     sample = docs.select("doc_id").join(marked, "doc_id").orderBy(*mixed).limit(LABELLED_ROWS)
@@ -274,8 +276,10 @@ def train(docs: DataFrame, labels: DataFrame) -> QualityModel | None:
 
 def score(docs: DataFrame, model: QualityModel | None) -> DataFrame:
     """doc_id, text_score, page_score and score (each from 0 to 1) of every document."""
+    bound_arrow_batches(docs.sparkSession)
 
     def run(batches):
+        free_worker_memory()
         for batch in batches:
             found = model.scores(batch) if model else (np.ones(batch.num_rows),) * 3
             yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, found)], names=["doc_id", "text_score", "page_score", "score"])
@@ -286,10 +290,12 @@ def score(docs: DataFrame, model: QualityModel | None) -> DataFrame:
 
 def keep_good(docs: DataFrame, model: QualityModel | None, threshold: float = 0.5) -> DataFrame:
     """The rows of ``docs`` that score at least ``threshold``, with all their columns."""
+    bound_arrow_batches(docs.sparkSession)
     columns = docs.columns
     inner = docs.select(*columns, *[F.col(c).alias(f"_{c}") for c in FIELDS])
 
     def run(batches):
+        free_worker_memory()
         for batch in batches:
             if model:
                 batch = batch.filter(pa.array(model.scores(batch)[2] >= threshold))

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
+_BATCH_KEY = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -56,13 +57,25 @@ def read_if_present(spark: SparkSession, path: str, schema: StructType | None =
 @contextmanager
 def arrow_batches(spark: SparkSession, size: str) -> Iterator[None]:
     """Rows reach Python in batches of at most ``size`` (such as ``8m``) in jobs that run inside the block."""
-    key = "spark.sql.execution.arrow.maxBytesPerBatch"
-    before = spark.conf.get(key)
-    spark.conf.set(key, size)
+    before = spark.conf.getAll.get(_BATCH_KEY)
+    spark.conf.set(_BATCH_KEY, size)
     try:
         yield
     finally:
-        spark.conf.set(key, before)
+        if before is None:
+            spark.conf.unset(_BATCH_KEY)
+        else:
+            spark.conf.set(_BATCH_KEY, before)
+
+
+def bound_arrow_batches(spark: SparkSession, size: str = "8m") -> None:
+    """From now on rows reach Python in batches of at most ``size``, unless the session has a size of its own.
+
+    Spark's default holds all texts of a task at once, in the executor and again in its Python worker.
+    The setting stays, because a DataFrame that an operator returns runs later.
+    """
+    if _BATCH_KEY not in spark.conf.getAll:
+        spark.conf.set(_BATCH_KEY, size)
 
 
 def stage(df: DataFrame, path: str) -> DataFrame:
